@@ -22,8 +22,9 @@ from stellate.session import path_exists, scratch_path
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def bucket_of(keys: str | list[str], buckets: int) -> F.Column:
+    cols = [keys] if isinstance(keys, str) else keys
+    return F.pmod(F.xxhash64(*[F.col(k) for k in cols]), F.lit(buckets)).cast("int")
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -34,7 +35,7 @@ def upsert(
     spark: SparkSession,
     table_path: str,
     updates: DataFrame,
-    key: str,
+    key: str | list[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
@@ -49,10 +50,10 @@ def upsert(
     if existing is None:
         both = new
     else:
-        touched = new.select("bucket").distinct()
-        # Only the touched buckets are read: the semi join on the partition
-        # column lets Spark prune the other partitions.
-        old = existing.join(touched, "bucket", "left_semi").withColumn("_new", F.lit(0))
+        # Only the touched buckets are read: at most ``buckets`` small ids are
+        # listed, and the filter on the partition column prunes the rest.
+        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+        old = existing.where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
         both = old.unionByName(new)
     merged = combine(both.drop("bucket")).drop("_new").withColumn("bucket", bucket_of(key, buckets))
     staged = scratch_path(spark, "upsert")
@@ -66,14 +67,14 @@ def upsert(
     )
 
 
-def latest_per_key(rows: DataFrame, key: str, order: list[F.Column]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str | list[str], order: list[F.Column]) -> DataFrame:
     """One row per key: the first by ``order``."""
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def replace_by_key(key: str) -> Callable[[DataFrame], DataFrame]:
-    """Combine for running totals: the later value of a key wins (new rows carry ``_new``)."""
+def replace_by_key(key: str | list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combine for running totals: the update row of a key replaces the stored one."""
 
     def combine(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, key, [F.col("_new").desc()])
