@@ -38,14 +38,17 @@ def upsert(
     key: str | list[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    bucket_key: str | list[str] | None = None,
 ) -> None:
     """Upsert ``updates`` into the table at ``table_path`` by ``key``.
 
     ``combine`` receives old and new rows of the touched keys together (same
     columns, plus ``_new``: 1 for an update row, 0 for a stored row) and must
-    return one row per key.
+    return one row per key. ``bucket_key`` (default ``key``) chooses the
+    columns hashed into buckets; it must be part of the key.
     """
-    new = updates.withColumn("bucket", bucket_of(key, buckets)).withColumn("_new", F.lit(1))
+    hashed = bucket_key or key
+    new = updates.withColumn("bucket", bucket_of(hashed, buckets)).withColumn("_new", F.lit(1))
     existing = _read_if_exists(spark, table_path)
     if existing is None:
         both = new
@@ -55,11 +58,13 @@ def upsert(
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         old = existing.where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
         both = old.unionByName(new)
-    merged = combine(both.drop("bucket")).drop("_new").withColumn("bucket", bucket_of(key, buckets))
-    staged = scratch_path(spark, "upsert")
-    merged.write.parquet(staged)
+    merged = combine(both.drop("bucket")).drop("_new").withColumn("bucket", bucket_of(hashed, buckets))
+    if existing is not None:
+        staged = scratch_path(spark, "upsert")
+        merged.write.parquet(staged)
+        merged = spark.read.parquet(staged)
     (
-        spark.read.parquet(staged)
+        merged.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -73,6 +78,15 @@ def latest_per_key(rows: DataFrame, key: str | list[str], order: list[F.Column])
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def distinct_by_key(key: str | list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Combine for insert-if-absent: one row per key, stored rows first."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, key, [F.col("_new").asc()])
+
+    return combine
+
+
 def replace_by_key(key: str | list[str]) -> Callable[[DataFrame], DataFrame]:
     """Combine for running totals: the update row of a key replaces the stored one."""
 
