@@ -774,3 +774,65 @@ def star_sql(spark: SparkSession, folder: str, statement: str = STAR_SQL_DEFAULT
         star.table(name).createOrReplaceTempView(name)
     return spark.sql(statement)
 
+
+# --------------------------------------------------------------------------
+# Further views of the same star
+# --------------------------------------------------------------------------
+
+WEEKDAY_PATTERN_SQL = f"""
+SELECT t.day_of_week, CAST(isodow(t.full_datetime) AS INTEGER) AS weekday, CAST(COUNT(*) AS BIGINT) AS accident_count
+{_FLAT_JOIN}
+GROUP BY 1, 2
+ORDER BY weekday
+"""
+
+
+def weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
+    """Accident count per day of week, Monday (1) to Sunday (7), for a day-of-week chart."""
+    flat = Star.read(spark, folder).flat()
+    weekday = (F.weekday("full_datetime") + 1).alias("weekday")
+    return (
+        flat.groupBy("day_of_week", weekday)
+        .agg(F.count(F.lit(1)).alias("accident_count"))
+        .orderBy("weekday")
+    )
+
+
+CITY_ROAD_NIGHT_SHARE_SQL = f"""
+SELECT l.city, l.road_type,
+       CAST(COUNT(*) AS BIGINT) AS total_accidents,
+       CAST(SUM(t.is_night) AS BIGINT) AS night_accidents,
+       CAST((20000 * SUM(t.is_night) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS night_accident_pct
+{_STAR_JOIN}
+GROUP BY l.city, l.road_type
+ORDER BY night_accident_pct DESC, l.city NULLS LAST, l.road_type NULLS LAST
+"""
+
+
+def city_road_night_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Night share per city and road type: the drill-down of the city night report."""
+    star = Star.read(spark, folder)
+    return _night_counts(star.rows("time", "location"), ["city", "road_type"]).orderBy(
+        F.col("night_accident_pct").desc(), F.col("city").asc_nulls_last(), F.col("road_type").asc_nulls_last()
+    )
+
+
+SEVERITY_TREND_BY_YEAR_SQL = """
+SELECT t.year, a.severity, CAST(COUNT(*) AS BIGINT) AS accident_count,
+       100 * CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER (PARTITION BY t.year) AS share_pct
+FROM fact_accident f
+JOIN dim_time t ON f.time_id = t.time_id
+JOIN dim_accident_type a ON f.accident_type_id = a.accident_type_id
+GROUP BY t.year, a.severity
+"""
+
+
+def severity_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents per year and severity with the severity's share of the year."""
+    star = Star.read(spark, folder)
+    counts = star.rows("time", "accident_type").groupBy("year", "severity").agg(
+        F.count(F.lit(1)).alias("accident_count")
+    )
+    # The window runs over the aggregate: one row per year and severity.
+    total = F.sum("accident_count").over(Window.partitionBy("year"))
+    return counts.select("year", "severity", "accident_count", ratio("accident_count", total, 100.0).alias("share_pct"))

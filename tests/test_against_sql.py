@@ -38,6 +38,9 @@ CASES = [
     (reports, "star_row_reconciliation", "STAR_ROW_RECONCILIATION_SQL", False),
     (reports, "orphan_fact_keys", "ORPHAN_FACT_KEYS_SQL", False),
     (reports, "bi_flat_export", "BI_FLAT_EXPORT_SQL", False),
+    (reports, "weekday_pattern", "WEEKDAY_PATTERN_SQL", True),
+    (reports, "city_road_night_share", "CITY_ROAD_NIGHT_SHARE_SQL", True),
+    (reports, "severity_trend_by_year", "SEVERITY_TREND_BY_YEAR_SQL", False),
     (cube_queries, "cube_month_counts", "CUBE_MONTH_COUNTS_SQL", False),
     (cube_queries, "cube_city_night", "CUBE_CITY_NIGHT_SQL", False),
     (cube_queries, "cube_drilldown", "CUBE_DRILLDOWN_SQL", False),
