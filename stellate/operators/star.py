@@ -74,8 +74,8 @@ class Star:
             "dim_accident_type": self.dim_accident_type,
         }[name]
 
-    def dimension(self, dim: str) -> DataFrame:
-        """A dimension, hinted for broadcast when its size has been checked."""
+    def dimension_rows(self, dim: str) -> int:
+        """Row count of a dimension, counted up to the broadcast limit plus one."""
         names = [d for d in DIMENSIONS if d not in self._sizes]
         if names:
             self._sizes.update(
@@ -83,7 +83,12 @@ class Star:
                     {d: self.table(DIMENSIONS[d][0]) for d in names}, self.max_broadcast_rows
                 )
             )
-        return checked_broadcast(self.table(DIMENSIONS[dim][0]), self._sizes[dim], self.max_broadcast_rows)
+        return self._sizes[dim]
+
+    def dimension(self, dim: str) -> DataFrame:
+        """A dimension, hinted for broadcast when its size has been checked."""
+        rows = self.dimension_rows(dim)
+        return checked_broadcast(self.table(DIMENSIONS[dim][0]), rows, self.max_broadcast_rows)
 
     def rows(self, *dims: str, fact: DataFrame | None = None) -> DataFrame:
         """Fact rows inner-joined to the named dimensions only.

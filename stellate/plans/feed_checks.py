@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions.calendar import day_name, hour_key, is_weekend, night_by_hour
-from stellate.functions.numeric import half_up_pct, ratio
+from stellate.functions.numeric import half_up_pct, ratio, snap_half_even_tenth
 from stellate.functions.text import city_key
-from stellate.operators.dedup import deliveries, first_reports
+from stellate.operators.dedup import current_reports, deliveries, first_reports
 from stellate.operators.keys import number_by_first_seen
-from stellate.operators.quantiles import duration_summary
+from stellate.operators.quantiles import duration_stats, duration_summary
 from stellate.operators.star import (
+    MAX_BROADCAST_ROWS,
     attach_key,
     build_dim_accident_type,
     build_dim_location,
     build_dim_time,
+    checked_broadcast,
+    count_bounded,
 )
 from stellate.schema import RAW_COLUMNS
 from stellate.session import scratch_path
@@ -480,3 +483,59 @@ def duration_report_from_reports(spark: SparkSession, folder: str) -> DataFrame:
     return duration_summary(rows, ["severity"]).orderBy(
         F.col("avg_duration_min").desc_nulls_last(), F.col("severity")
     )
+
+
+DURATION_OUTLIERS_SQL = """
+WITH c AS (
+  SELECT accident_id, accident_datetime, city, severity, duration_minutes
+  FROM accident_reports
+  QUALIFY row_number() OVER (PARTITION BY accident_id ORDER BY ingested_at DESC, source_seq DESC) = 1
+),
+p AS (
+  SELECT severity, round_even(round(quantile_cont(duration_minutes, 0.9) * 100) / 10, 0) / 10 AS p90_duration_min
+  FROM c
+  WHERE severity IS NOT NULL
+  GROUP BY severity
+)
+SELECT c.accident_id, c.accident_datetime, c.city, c.severity, c.duration_minutes, p.p90_duration_min,
+       c.duration_minutes / NULLIF(p.p90_duration_min, 0) AS times_p90
+FROM c JOIN p ON c.severity = p.severity
+WHERE c.duration_minutes > 2 * p.p90_duration_min
+ORDER BY times_p90 DESC NULLS FIRST, c.accident_id
+"""
+
+
+def duration_outliers(spark: SparkSession, folder: str, factor: float = 2.0) -> DataFrame:
+    """Accidents whose current report gives a closure longer than ``factor``
+    times the 90th percentile of its severity, longest relative to it first.
+
+    The percentile is exact over the current reports and rounded half to even
+    at one decimal, as in the duration reports. The current reports are
+    chosen once and stored under the work folder, so the percentile pass and
+    the filter pass read a stored table instead of repeating the per-accident
+    shuffle. The per-severity table is broadcast only after its size is
+    counted; a larger one is joined by a shuffle.
+    """
+    cols = ["accident_id", "accident_datetime", "city", "severity", "duration_minutes"]
+    reports = read_reports(spark, folder).select(*cols, "ingested_at", "source_seq")
+    path = scratch_path(spark, "current_durations")
+    current_reports(reports).select(*cols).write.parquet(path)
+    current = spark.read.parquet(path)
+
+    stats = duration_stats(current.where(F.col("severity").isNotNull()), ["severity"])
+    p90 = stats.select("severity", snap_half_even_tenth("q90").alias("p90_duration_min"))
+    p90_path = scratch_path(spark, "severity_p90")
+    p90.write.parquet(p90_path)
+    p90 = spark.read.parquet(p90_path)
+    rows = count_bounded({"p90": p90}, MAX_BROADCAST_ROWS)["p90"]
+
+    return (
+        current.join(checked_broadcast(p90, rows), "severity")
+        .where(F.col("duration_minutes") > factor * F.col("p90_duration_min"))
+        .select(
+            *cols,
+            "p90_duration_min",
+            ratio("duration_minutes", "p90_duration_min").alias("times_p90"),
+        )
+        .orderBy(F.col("times_p90").desc_nulls_first(), "accident_id")
+    )

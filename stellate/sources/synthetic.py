@@ -5,7 +5,7 @@ Every value is a pure function of the row id and the seed: a uniform draw is
 on how many partitions produce it (``rand(seed)`` would). The job is one
 ``range`` and one projection, with no shuffle.
 
-The distributions follow the source project's generator: weighted hours,
+The distributions are those of the feed the library was built for: weighted hours,
 months, cities, weather and severities; uniform years, days, road types and
 vehicle counts; durations normal around a mean per severity with a standard
 deviation of 0.3 times the mean, raised to at least 5 minutes and kept to one

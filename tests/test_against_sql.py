@@ -72,6 +72,7 @@ CASES = [
     (feed_checks, "city_spelling_variants", "CITY_SPELLING_VARIANTS_SQL", False),
     (feed_checks, "night_share_from_reports", "NIGHT_SHARE_FROM_REPORTS_SQL", True),
     (feed_checks, "duration_report_from_reports", "DURATION_REPORT_FROM_REPORTS_SQL", True),
+    (feed_checks, "duration_outliers", "DURATION_OUTLIERS_SQL", True),
     (ingest, "feed_csv_ingest", "FEED_CSV_INGEST_SQL", False),
     (ingest, "feed_quarantine_summary", "FEED_QUARANTINE_SUMMARY_SQL", False),
     (star_jobs, "build_star_schema", "BUILD_STAR_SCHEMA_SQL", False),
