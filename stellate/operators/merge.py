@@ -21,6 +21,8 @@ from stellate.session import path_exists, scratch_path
 
 DEFAULT_BUCKETS = 64
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 def bucket_of(keys: str | list[str], buckets: int) -> F.Column:
     cols = [keys] if isinstance(keys, str) else keys
@@ -36,16 +38,23 @@ def upsert(
     table_path: str,
     updates: DataFrame,
     key: str | list[str],
-    combine: Callable[[DataFrame], DataFrame],
+    combine: Combine,
     buckets: int = DEFAULT_BUCKETS,
     bucket_key: str | list[str] | None = None,
 ) -> None:
     """Upsert ``updates`` into the table at ``table_path`` by ``key``.
 
     ``combine`` receives old and new rows of the touched keys together (same
-    columns, plus ``_new``: 1 for an update row, 0 for a stored row) and must
-    return one row per key. ``bucket_key`` (default ``key``) chooses the
-    columns hashed into buckets; it must be part of the key.
+    columns, plus ``bucket`` and ``_new``: 1 for an update row, 0 for a stored
+    row) and must return one row per key. The rows arrive placed by bucket,
+    so a combine that groups by ``bucket`` together with the key needs no
+    further shuffle. ``updates`` may hold several rows per key. ``bucket_key``
+    (default ``key``) chooses the columns hashed into buckets; it must be part
+    of the key.
+
+    ``buckets`` also bounds the parallelism of one upsert, since each bucket is
+    combined and written by one task; size it so a bucket holds a few hundred
+    megabytes of the table.
     """
     hashed = bucket_key or key
     new = updates.withColumn("bucket", bucket_of(hashed, buckets)).withColumn("_new", F.lit(1))
@@ -58,13 +67,17 @@ def upsert(
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         old = existing.where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
         both = old.unionByName(new)
-    merged = combine(both.drop("bucket")).drop("_new").withColumn("bucket", bucket_of(hashed, buckets))
-    if existing is not None:
-        staged = scratch_path(spark, "upsert")
-        merged.write.parquet(staged)
-        merged = spark.read.parquet(staged)
+    # The one shuffle: every row goes to the task of its bucket, where the
+    # combine and the write of that bucket both run.
+    merged = combine(both.repartition(buckets, "bucket")).drop("_new")
+    if existing is None:
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+        return
+    staged = scratch_path(spark, "upsert")
+    merged.write.partitionBy("bucket").parquet(staged)
+    # Each staged file lies in one bucket, so copying it over needs no shuffle.
     (
-        merged.repartition("bucket")
+        spark.read.parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
@@ -73,8 +86,15 @@ def upsert(
 
 
 def latest_per_key(rows: DataFrame, key: str | list[str], order: list[F.Column]) -> DataFrame:
-    """One row per key: the first by ``order``."""
-    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(*order)
+    """One row per key: the first by ``order``.
+
+    When ``rows`` carry the ``bucket`` of an upsert, the window also
+    partitions by it, which the placement by bucket already satisfies.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    if "bucket" in rows.columns:
+        keys = ["bucket", *keys]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
