@@ -19,6 +19,7 @@ from stellate.functions.numeric import floor_div, half_up_pct, ratio, tenths
 from stellate.functions.text import display_avg, display_pct
 from stellate.operators.quantiles import approx_quantiles, duration_summary
 from stellate.operators.star import Star, flatten
+from stellate.session import scratch_path
 from stellate.sources.csv_export import default_output, write_csv
 
 _STAR_JOIN = """
@@ -40,6 +41,18 @@ JOIN dim_accident_type a ON f.accident_type_id = a.accident_type_id
 """
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a small aggregate to the work folder and read it back.
+
+    A report that is written in several forms, and returned, then aggregates
+    the fact table once instead of once per use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _night_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     return (
         rows.groupBy(*keys)
@@ -93,17 +106,35 @@ def overall_night_share(star: Star) -> DataFrame:
     )
 
 
+def overall_from_groups(groups: DataFrame) -> DataFrame:
+    """The overall share from per-group counts that cover every star row once.
+
+    Summing the groups' counts gives the same ratio of sums as
+    :func:`overall_night_share` without reading the fact table again.
+    """
+    return (
+        groups.agg(
+            F.coalesce(F.sum("total_accidents"), F.lit(0)).cast("long").alias("total_accidents"),
+            F.sum("night_accidents").cast("long").alias("night_accidents"),
+        )
+        .withColumn("night_accident_pct", ratio("night_accidents", "total_accidents", 100.0))
+    )
+
+
 def night_share_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Which cities have the highest share of night accidents.
 
     Writes the city table as one CSV file with a header under ``output_dir``
-    (replacing the previous report), and the overall share beside it.
+    (replacing the previous report), and the overall share beside it. The
+    fact table is aggregated once: the city counts are stored, and both files
+    and the returned table come from that copy.
     """
     star = Star.read(spark, folder)
     out = output_dir or default_output(spark, "night_accident_pct")
-    report = night_share_by_city(star)
+    cities = _stored(_night_counts(star.rows("time", "location"), ["city"]), "night_share_by_city")
+    report = cities.orderBy(F.col("night_accident_pct").desc(), F.col("city").asc_nulls_last())
     write_csv(report, f"{out}/night_accident_pct", single_file=True)
-    write_csv(overall_night_share(star), f"{out}/night_accident_pct_overall", single_file=True)
+    write_csv(overall_from_groups(cities), f"{out}/night_accident_pct_overall", single_file=True)
     return report
 
 
@@ -164,19 +195,25 @@ ORDER BY avg_duration_min DESC NULLS LAST, severity
 """
 
 
+def _by_avg_duration(stats: DataFrame) -> DataFrame:
+    return stats.orderBy(F.col("avg_duration_min").desc_nulls_last(), F.col("severity"))
+
+
+def _severity_durations(star: Star) -> DataFrame:
+    rows = star.rows("accident_type").where(F.col("severity").isNotNull())
+    return duration_summary(rows, ["severity"])
+
+
 def duration_by_severity(star: Star) -> DataFrame:
     """Count, mean, min, max, median and p90 of durations per non-null severity."""
-    rows = star.rows("accident_type").where(F.col("severity").isNotNull())
-    return duration_summary(rows, ["severity"]).orderBy(
-        F.col("avg_duration_min").desc_nulls_last(), F.col("severity")
-    )
+    return _by_avg_duration(_severity_durations(star))
 
 
 def duration_report(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Road-closure duration statistics per severity, written as one CSV file."""
     star = Star.read(spark, folder)
     out = output_dir or default_output(spark, "duration_stats_by_severity")
-    report = duration_by_severity(star)
+    report = _by_avg_duration(_stored(_severity_durations(star), "duration_stats_by_severity"))
     write_csv(report, f"{out}/duration_stats_by_severity", single_file=True)
     return report
 
@@ -270,10 +307,29 @@ ORDER BY t.year, t.month
 """
 
 
-def monthly_trend_of(flat: DataFrame) -> DataFrame:
+def _count(weight: str | None) -> F.Column:
+    """Row count, or the sum of ``weight`` over rows that are already counts."""
+    return F.count(F.lit(1)) if weight is None else F.sum(weight).cast("long")
+
+
+CHART_KEYS = ["year", "month", "hour", "city", "is_night"]
+
+
+def stored_chart_counts(flat: DataFrame) -> DataFrame:
+    """Flat rows counted per (year, month, hour, city, night flag), stored once.
+
+    Every chart is a sum over this table, which has at most one row per hour
+    of the calendar, city and flag, so writing all charts reads the fact
+    table once. Its count column is ``accident_count``.
+    """
+    counts = flat.groupBy(*CHART_KEYS).agg(F.count(F.lit(1)).alias("accident_count"))
+    return _stored(counts, "chart_counts")
+
+
+def monthly_trend_of(flat: DataFrame, weight: str | None = None) -> DataFrame:
     return (
         flat.groupBy("year", "month")
-        .agg(F.count(F.lit(1)).alias("accident_count"))
+        .agg(_count(weight).alias("accident_count"))
         .withColumn("period", period_label("year", "month"))
         .orderBy("year", "month")
     )
@@ -292,8 +348,8 @@ ORDER BY t.hour
 """
 
 
-def hourly_pattern_of(flat: DataFrame) -> DataFrame:
-    return flat.groupBy("hour").agg(F.count(F.lit(1)).alias("accident_count")).orderBy("hour")
+def hourly_pattern_of(flat: DataFrame, weight: str | None = None) -> DataFrame:
+    return flat.groupBy("hour").agg(_count(weight).alias("accident_count")).orderBy("hour")
 
 
 def hourly_pattern(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,11 +366,11 @@ ORDER BY accident_count DESC, l.city
 """
 
 
-def city_counts_of(flat: DataFrame) -> DataFrame:
+def city_counts_of(flat: DataFrame, weight: str | None = None) -> DataFrame:
     return (
         flat.where(F.col("city").isNotNull())
         .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("accident_count"))
+        .agg(_count(weight).alias("accident_count"))
         .orderBy(F.col("accident_count").desc(), F.col("city"))
     )
 
@@ -335,13 +391,13 @@ ORDER BY l.city
 """
 
 
-def day_night_pivot_of(flat: DataFrame) -> DataFrame:
+def day_night_pivot_of(flat: DataFrame, weight: str | None = None) -> DataFrame:
     """Cross-tab of counts; both columns always exist and empty cells are 0."""
     return (
         flat.where(F.col("city").isNotNull())
         .groupBy("city")
         .pivot("is_night", [0, 1])
-        .agg(F.count(F.lit(1)))
+        .agg(_count(weight))
         .select(
             "city",
             F.coalesce(F.col("0"), F.lit(0)).cast("long").alias("Day"),
@@ -364,10 +420,10 @@ ORDER BY city
 """
 
 
-def day_night_share_of(flat: DataFrame) -> DataFrame:
+def day_night_share_of(flat: DataFrame, weight: str | None = None) -> DataFrame:
     total = F.col("Day") + F.col("Night")
     return (
-        day_night_pivot_of(flat)
+        day_night_pivot_of(flat, weight)
         .select("city", ratio("Day", total, 100.0).alias("Day"), ratio("Night", total, 100.0).alias("Night"))
         .orderBy("city")
     )

@@ -195,3 +195,30 @@ def test_published_night_table_is_reproduced(spark, tmp_path):
     assert [tuple(r) for r in R.night_share_by_city(star).collect()] == published
     overall = R.overall_night_share(star).first()
     assert (overall.total_accidents, overall.night_accidents) == (26000, 8817)
+
+
+def test_report_files_match_the_reports_they_store(spark, tmp_path):
+    load = build_star(reports_frame(spark, HAND_ROWS), str(tmp_path / "star"))
+    star = load.star(spark)
+    out = str(tmp_path / "out")
+    returned = R.night_share_report(spark, load.folder, out)
+    expected = [tuple(r) for r in R.night_share_by_city(star).collect()]
+    assert [tuple(r) for r in returned.collect()] == expected
+    written = spark.read.option("header", True).csv(f"{out}/night_accident_pct").collect()
+    assert [(r.city, int(r.total_accidents), int(r.night_accidents), float(r.night_accident_pct)) for r in written] == expected
+    overall = spark.read.option("header", True).csv(f"{out}/night_accident_pct_overall").first()
+    assert (int(overall.total_accidents), int(overall.night_accidents), float(overall.night_accident_pct)) == (8, 4, 50.0)
+
+    durations = R.duration_report(spark, load.folder, out)
+    assert [tuple(r) for r in durations.collect()] == [tuple(r) for r in R.duration_by_severity(star).collect()]
+
+
+def test_charts_from_stored_counts_match_charts_from_rows(spark, tmp_path):
+    star = built(spark, tmp_path)
+    flat = star.flat()
+    counts = R.stored_chart_counts(flat)
+    for chart in (R.monthly_trend_of, R.hourly_pattern_of, R.city_counts_of, R.day_night_pivot_of, R.day_night_share_of):
+        direct = [tuple(r) for r in chart(flat).collect()]
+        summed = [tuple(r) for r in chart(counts, "accident_count").collect()]
+        assert summed == direct, chart.__name__
+        assert chart(counts, "accident_count").dtypes == chart(flat).dtypes, chart.__name__
