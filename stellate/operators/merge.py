@@ -57,11 +57,16 @@ def upsert(
     megabytes of the table.
     """
     hashed = bucket_key or key
-    new = updates.withColumn("bucket", bucket_of(hashed, buckets)).withColumn("_new", F.lit(1))
+    new = updates.withColumn("bucket", bucket_of(hashed, buckets))
     existing = _read_if_exists(spark, table_path)
     if existing is None:
-        both = new
+        both = new.withColumn("_new", F.lit(1))
     else:
+        # The updates are staged once, so listing their buckets and combining
+        # them do not compute them twice (in a stream, reread the source).
+        batch_path = scratch_path(spark, "upsert_batch")
+        new.write.parquet(batch_path)
+        new = spark.read.parquet(batch_path).withColumn("_new", F.lit(1))
         # Only the touched buckets are read: at most ``buckets`` small ids are
         # listed, and the filter on the partition column prunes the rest.
         touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]

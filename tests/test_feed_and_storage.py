@@ -138,3 +138,43 @@ def test_newest_published_load_is_current(spark, tmp_path, rows):
     for i in range(rows):
         publish(spark, target, f"2026010{i}")
     assert current_load(spark, target).endswith(f"loads/2026010{rows - 1}")
+
+
+def test_upsert_of_a_hot_accident_matches_brute_force(spark, tmp_path):
+    from stellate.schema import REPORT_SCHEMA
+
+    # Made-up deliveries: one accident holds most rows (many corrections,
+    # each delivered twice), a few others arrive once, and two share an
+    # arrival time so the larger sequence number must win.
+    base = dt.datetime(2025, 3, 1, 8)
+    rows = []
+    for seq in range(300):
+        row = ("HOT", base, "Hanoi", "Highway", "Rain", ["Minor", "Severe"][seq % 2], float(seq), 0, 1,
+               seq, base + dt.timedelta(minutes=seq // 3), None)
+        rows += [row, row]
+    for i in range(5):
+        rows.append((f"ACC-{i}", base, "Hue", "Bridge", "Clear", "Minor", 10.0, 0, 1, 1000 + i, base, None))
+    batch = spark.createDataFrame(rows, REPORT_SCHEMA).repartition(7)
+    path = str(tmp_path / "current")
+    upsert_current_reports(spark, path, batch, buckets=8)
+    upsert_current_reports(spark, path, batch, buckets=8)
+    got = {r.accident_id: (r.source_seq, r.severity, r.version_count) for r in read_current_reports(spark, path).collect()}
+
+    expected = {}
+    for r in set(rows):
+        key = (r[10], r[9])
+        if r[0] not in expected or key > expected[r[0]][0]:
+            expected[r[0]] = (key, r[5])
+    versions = {}
+    for r in set(rows):
+        versions.setdefault(r[0], set()).add(r[9])
+    assert got == {k: (v[0][1], v[1], len(versions[k])) for k, v in expected.items()}
+    assert got["HOT"] == (299, "Severe", 300)
+
+
+def test_current_report_batch_is_reduced_before_its_shuffle(spark, sf0001):
+    from stellate.plans.star_jobs import latest_delivery_per_accident
+
+    plan = latest_delivery_per_accident(read_reports(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(accident_id")
+    assert "partial_max(" in plan[exchange:]
