@@ -177,4 +177,4 @@ def test_current_report_batch_is_reduced_before_its_shuffle(spark, sf0001):
 
     plan = latest_delivery_per_accident(read_reports(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange hashpartitioning(accident_id")
-    assert "partial_max(" in plan[exchange:]
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
