@@ -41,6 +41,7 @@ def upsert(
     combine: Combine,
     buckets: int = DEFAULT_BUCKETS,
     bucket_key: str | list[str] | None = None,
+    unique_updates: bool = False,
 ) -> None:
     """Upsert ``updates`` into the table at ``table_path`` by ``key``.
 
@@ -55,6 +56,9 @@ def upsert(
     ``buckets`` also bounds the parallelism of one upsert, since each bucket is
     combined and written by one task; size it so a bucket holds a few hundred
     megabytes of the table.
+
+    ``unique_updates`` declares that ``updates`` holds one row per key; the
+    first write of a table then skips the combine (and its sort).
     """
     hashed = bucket_key or key
     new = updates.withColumn("bucket", bucket_of(hashed, buckets))
@@ -74,7 +78,8 @@ def upsert(
         both = old.unionByName(new)
     # The one shuffle: every row goes to the task of its bucket, where the
     # combine and the write of that bucket both run.
-    merged = combine(both.repartition(buckets, "bucket")).drop("_new")
+    placed = both.repartition(buckets, "bucket")
+    merged = (placed if existing is None and unique_updates else combine(placed)).drop("_new")
     if existing is None:
         merged.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
         return
