@@ -19,7 +19,7 @@ from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -267,10 +267,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(score, StructType([*docs.schema.fields, *added.fields]))
 
 
-def trained_on(spark: SparkSession, folder: str) -> ToxicityModel:
-    """The model fitted on the labels below ``folder``, without the fold that is held out for measuring it."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~in_fold("doc_id", 4, 2))
-    return train_toxicity(read_documents(spark, folder), labels)
+def held_out_fold() -> Column:
+    """Whether a row's doc_id belongs to the quarter of documents that measures the model instead of training it."""
+    return in_fold("doc_id", 4, 2)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -281,10 +280,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of the whole ``documents`` table: doc_id, held_out, score, predicted, toxic_spans."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    scored = score_toxicity(docs, trained_on(spark, folder))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out_fold())
+    scored = score_toxicity(docs, train_toxicity(docs, labels))
     return scored.select(
         "doc_id",
-        in_fold("doc_id", 4, 2).alias("held_out"),
+        held_out_fold().alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
         "toxic_spans",
