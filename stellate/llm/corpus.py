@@ -15,6 +15,7 @@ from stellate.session import scratch_path
 # Texts of one Arrow batch are handled in slices of about this many characters,
 # so a worker's memory does not depend on how long the documents are.
 SLICE_CHARS = 4_000_000
+SLICE_ROWS = 10_000
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         begin, held = 0, 0
         for end, size in enumerate(sizes, 1):
             held += size
-            if held >= SLICE_CHARS or end == len(sizes):
+            if held >= SLICE_CHARS or end - begin == SLICE_ROWS or end == len(sizes):
                 part = batch.slice(begin, end - begin)
                 yield part, [t or "" for t in column.slice(begin, end - begin).to_pylist()]
                 begin, held = end, 0
