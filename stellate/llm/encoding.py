@@ -15,8 +15,8 @@ from itertools import filterfalse
 
 import numpy as np
 
-# Words a worker remembers before it starts afresh; about 150 bytes each.
-REMEMBERED_WORDS = 600_000
+# Words a worker remembers before it starts afresh; about 200 bytes each.
+REMEMBERED_WORDS = 1_000_000
 TOKENIZER_CALL = 20_000
 
 # Python counts these control characters as white space, Unicode does not.
