@@ -22,7 +22,7 @@ def tenths(value: Column | str) -> Column:
 
 def floor_div(num: Column, den: Column) -> Column:
     """Integer floor division of longs for a positive divisor."""
-    return ((num - F.pmod(num, den)) / den).cast("long")
+    return F.call_function("div", num - F.pmod(num, den), den)
 
 
 def half_up_mean_tenths(sum_tenths: Column | str, n: Column | str) -> Column:

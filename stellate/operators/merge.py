@@ -2,9 +2,10 @@
 
 Parquet has no MERGE, so a table is stored in hash buckets of its key
 (``bucket = pmod(xxhash64(key), buckets)``). An upsert reads only the buckets
-its new rows fall into, combines old and new rows per key, stages the result
-in the work folder (a job cannot overwrite the files it is reading), and then
-replaces just those buckets with a dynamic partition overwrite.
+its new rows fall into, combines old and new rows per key, and writes new
+versions of these buckets beside the old ones. A small state record, written
+last, names the valid version of every bucket: a stopped upsert leaves the
+table as it was, and readers never see half of one.
 
 The combine step must be idempotent: applying the same rows twice gives the
 same table. That makes a replayed micro-batch harmless.
@@ -12,10 +13,14 @@ same table. That makes a replayed micro-batch harmless.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellate.session import path_exists, scratch_path
 
@@ -29,8 +34,45 @@ def bucket_of(keys: str | list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in cols]), F.lit(buckets)).cast("int")
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+def _read_state(spark: SparkSession, table_path: str) -> dict | None:
+    """The newest state record: its number, the schema, the bucket count and the buckets of each valid version."""
+    records = f"{table_path}/states"
+    if not path_exists(spark, records):
+        return None
+    states = spark.read.schema("value string, state long").text(records)
+    newest = states.agg(F.max("state")).first()[0]
+    if newest is None:  # the very first upsert was stopped
+        return None
+    return json.loads(states.where(F.col("state") == newest).first()["value"]) | {"state": newest}
+
+
+def _publish(spark: SparkSession, table_path: str, number: int, state: dict) -> None:
+    """Make ``state`` the table's newest; it holds at most one entry for each bucket."""
+    record = spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
+    record.write.mode("append").text(f"{table_path}/states/state={number}")
+
+
+def _stored_rows(spark: SparkSession, table_path: str, state: dict, buckets: set[int] | None = None) -> DataFrame:
+    """The valid rows with their ``bucket``, of all buckets or the given ones; other folders are pruned."""
+    schema = T.StructType.fromJson(state["schema"])
+    valid = []
+    for version, held in state["versions"].items():
+        wanted = [b for b in held if buckets is None or b in buckets]
+        if wanted:
+            valid.append((F.col("version") == version) & F.col("bucket").isin(wanted))
+    if not valid:
+        return spark.createDataFrame([], schema).withColumn("bucket", F.lit(0))
+    stored = T.StructType([*schema.fields, T.StructField("version", T.StringType()), T.StructField("bucket", T.IntegerType())])
+    rows = spark.read.schema(stored).parquet(f"{table_path}/rows")
+    return rows.where(reduce(lambda a, b: a | b, valid)).drop("version")
+
+
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a table kept by :func:`upsert`."""
+    state = _read_state(spark, table_path)
+    if state is None:
+        raise FileNotFoundError(f"no upsert into {table_path} was finished")
+    return _stored_rows(spark, table_path, state).drop("bucket")
 
 
 def upsert(
@@ -54,45 +96,43 @@ def upsert(
     of the key.
 
     ``buckets`` also bounds the parallelism of one upsert, since each bucket is
-    combined and written by one task; size it so a bucket holds a few hundred
-    megabytes of the table.
+    combined and written by a task of its own; size it so a bucket holds a few
+    hundred megabytes of the table. A table keeps the count of its first upsert.
 
     ``unique_updates`` declares that ``updates`` holds one row per key; the
     first write of a table then skips the combine (and its sort).
     """
-    hashed = bucket_key or key
-    new = updates.withColumn("bucket", bucket_of(hashed, buckets))
-    existing = _read_if_exists(spark, table_path)
-    if existing is None:
-        both = new.withColumn("_new", F.lit(1))
-    else:
+    state = _read_state(spark, table_path)
+    if state is not None:
+        buckets = state["buckets"]
+    new = updates.withColumn("bucket", bucket_of(bucket_key or key, buckets))
+    both = new.withColumn("_new", F.lit(1))
+    touched: set[int] = set()
+    if state is not None:
         # The updates are staged once, so listing their buckets and combining
         # them do not compute them twice (in a stream, reread the source).
         batch_path = scratch_path(spark, "upsert_batch")
         new.write.parquet(batch_path)
-        new = spark.read.parquet(batch_path).withColumn("_new", F.lit(1))
-        # Only the touched buckets are read: at most ``buckets`` small ids are
-        # listed, and the filter on the partition column prunes the rest.
-        touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-        old = existing.where(F.col("bucket").isin(touched)).withColumn("_new", F.lit(0))
-        both = old.unionByName(new)
+        new = spark.read.schema(new.schema).parquet(batch_path)
+        touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        old = _stored_rows(spark, table_path, state, touched).withColumn("_new", F.lit(0))
+        both = old.unionByName(new.withColumn("_new", F.lit(1)))
     # The one shuffle: every row goes to the task of its bucket, where the
     # combine and the write of that bucket both run.
-    placed = both.repartition(buckets, "bucket")
-    merged = (placed if existing is None and unique_updates else combine(placed)).drop("_new")
-    if existing is None:
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
-        return
-    staged = scratch_path(spark, "upsert")
-    merged.write.partitionBy("bucket").parquet(staged)
-    # Each staged file lies in one bucket, so copying it over needs no shuffle.
-    (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
+    placed = both.repartitionById(buckets, "bucket")
+    merged = (placed if state is None and unique_updates else combine(placed)).drop("_new")
+    version = f"v{uuid.uuid4().hex}"
+    merged.write.partitionBy("bucket").parquet(f"{table_path}/rows/version={version}")
+    schema = T.StructType([f for f in merged.schema.fields if f.name != "bucket"])
+    if state is None:
+        files = spark.read.schema(merged.schema).parquet(f"{table_path}/rows/version={version}")
+        touched = {r["bucket"] for r in files.select("bucket").distinct().collect()}
+    versions = {v: [b for b in held if b not in touched] for v, held in (state["versions"] if state else {}).items()}
+    versions = {v: held for v, held in versions.items() if held} | {version: sorted(touched)}
+    number = state["state"] + 1 if state else 0
+    _publish(spark, table_path, number, {"schema": schema.jsonValue(), "buckets": buckets, "versions": versions})
 
 
 def latest_per_key(rows: DataFrame, key: str | list[str], order: list[F.Column]) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from stellate.schema import RAW_COLUMNS
 
 # One CSV field: a quoted field with doubled inner quotes, or unquoted text
-# without commas or quotes.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,"]*)'
+# without commas or quotes. The possessive repeat keeps long fields off the stack.
+FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,"]*)'
 # A whole line of exactly nine fields. \z anchors at the very end, so a
 # remaining carriage return is not mistaken for a line end.
 LINE_PATTERN = "^" + FIELD_PATTERN + ("," + FIELD_PATTERN) * (len(RAW_COLUMNS) - 1) + r"\z"

@@ -24,13 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stellate.functions.calendar import calendar_day, hour_start
 from stellate.functions.numeric import half_up_pct
-from stellate.operators.merge import replace_by_key, upsert
+from stellate.operators.merge import DEFAULT_BUCKETS, read_upserted, replace_by_key, upsert
 from stellate.plans.feed_checks import is_late
 from stellate.plans.star_jobs import upsert_current_reports
 from stellate.schema import REPORT_SCHEMA
 from stellate.session import path_exists
 from stellate.sources.feed_csv import JUDGED_COLUMNS, judge_lines
 from stellate.streaming.sources import (
+    RAW_TABLE_SCHEMA,
     SEQ_RANGE_WIDTH,
     feed_file_stream,
     raw_table_stream,
@@ -64,10 +65,13 @@ def append_new_deliveries(table: str) -> Callable[[DataFrame, int], None]:
             "seq_range", F.floor(F.col("source_seq") / SEQ_RANGE_WIDTH).cast("long")
         )
         if path_exists(spark, table):
-            ranges = [r["seq_range"] for r in rows.select("seq_range").distinct().collect()]
+            # A batch covers a stretch of the feed, so its ends prune the stored ranges.
+            low, high = rows.agg(F.min("seq_range"), F.max("seq_range")).first()
+            if low is None:
+                return
             stored = (
-                spark.read.parquet(table)
-                .where(F.col("seq_range").isin(ranges))
+                spark.read.schema(RAW_TABLE_SCHEMA).parquet(table)
+                .where(F.col("seq_range").between(low, high))
                 .select("seq_range", "source_seq")
             )
             rows = rows.join(stored, ["seq_range", "source_seq"], "left_anti")
@@ -90,7 +94,7 @@ def ingest_reports(
 
 
 def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*REPORT_COLUMNS)
+    return spark.read.schema(RAW_TABLE_SCHEMA).parquet(table).select(*REPORT_COLUMNS)
 
 
 def ingest_feed_files(
@@ -122,12 +126,13 @@ def upsert_current_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert each micro-batch of landed deliveries into the current-reports table."""
     stream = report_stream(spark, landing, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_reports(batch.sparkSession, table, batch)
+        upsert_current_reports(batch.sparkSession, table, batch, buckets)
 
     return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
@@ -171,8 +176,7 @@ def night_share_stream(spark: SparkSession, raw_table: str, table: str, checkpoi
 
 
 def read_night_share(spark: SparkSession, table: str) -> DataFrame:
-    stored = spark.read.parquet(table)
-    return stored.select(
+    return read_upserted(spark, table).select(
         "city", "total_reports", "night_reports", half_up_pct("night_reports", "total_reports").alias("night_pct")
     )
 
@@ -187,7 +191,7 @@ def late_arrivals_stream(spark: SparkSession, raw_table: str, table: str, checkp
 
 
 def read_totals(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table).select(*columns)
+    return read_upserted(spark, table).select(*columns)
 
 
 def watermarked_hourly_counts_stream(

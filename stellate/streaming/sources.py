@@ -50,7 +50,9 @@ def feed_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing)
     root = _strip_scheme(landing).rstrip("/") + "/"
-    path = F.regexp_replace(F.col("_metadata.file_path"), _SCHEME_PATTERN, "")
+    # Paths come percent-encoded; a plus sign stands for itself.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, _SCHEME_PATTERN, "")
     named = files.select(F.substring(path, len(root) + 1, 1 << 30).alias("file_name"), "value")
     return lines_of_files(named)
 

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.operators.merge import distinct_by_key, upsert
+from stellate.operators import merge
+from stellate.operators.merge import distinct_by_key, read_upserted, replace_by_key, upsert
 from stellate.operators.star_store import build_star, read_stored_star
 from stellate.plans.ingest import write_raw_csv
 from stellate.plans.star_jobs import (
@@ -113,7 +114,7 @@ def test_insert_if_absent_keeps_one_row_per_key(spark, tmp_path):
     batch = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k long, v string")
     for _ in range(2):
         upsert(spark, path, batch.distinct(), "k", distinct_by_key("k"), buckets=4)
-    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [(1, "a"), (2, "b")]
+    assert sorted(tuple(r) for r in read_upserted(spark, path).select("k", "v").collect()) == [(1, "a"), (2, "b")]
 
 
 def test_fact_layout_prunes_partitions(spark, sf0001, tmp_path):
@@ -178,3 +179,73 @@ def test_current_report_batch_is_reduced_before_its_shuffle(spark, sf0001):
     plan = latest_delivery_per_accident(read_reports(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     exchange = plan.index("Exchange hashpartitioning(accident_id")
     assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
+
+
+def test_a_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    batch = lambda *rows: spark.createDataFrame(list(rows), "k long, v string")
+    stored = lambda: sorted(tuple(r) for r in read_upserted(spark, path).collect())
+    upsert(spark, path, batch((1, "a"), (2, "b")), "k", replace_by_key("k"), buckets=3)
+    publish = merge._publish
+
+    def stop(*args):
+        raise RuntimeError("stopped before publication")
+
+    monkeypatch.setattr(merge, "_publish", stop)
+    with pytest.raises(RuntimeError):
+        upsert(spark, path, batch((2, "c"), (3, "d")), "k", replace_by_key("k"))
+    assert stored() == [(1, "a"), (2, "b")]
+    monkeypatch.setattr(merge, "_publish", publish)
+    upsert(spark, path, batch((2, "c"), (3, "d")), "k", replace_by_key("k"))
+    assert stored() == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_tables_may_start_empty(spark, odd, tmp_path):
+    from stellate.streaming.jobs import append_new_deliveries, read_raw_table
+
+    reports, path = read_reports(spark, odd), str(tmp_path / "current")
+    write = append_new_deliveries(str(tmp_path / "raw"))
+    for batch in (reports.limit(0), reports):
+        upsert_current_reports(spark, path, batch, buckets=4)
+        write(batch, 0)
+    assert read_current_reports(spark, path).count() == reports.select("accident_id").distinct().count()
+    assert read_raw_table(spark, str(tmp_path / "raw")).count() == reports.select("source_seq").distinct().count()
+
+
+def test_long_quoted_fields_parse_and_open_quotes_do_not(spark):
+    from stellate.sources.feed_csv import judge_lines
+
+    # Made-up lines of a feed file.
+    line = 'ACC-000000001,2024-01-01 10:00:00,"{}",Tunnel,Rain,Minor,5.0,0,1'
+    long = "x, " * 40_000 + 'said ""so""'
+    rows = [("f", 2, line.format(long)), ("f", 3, line.format("y" * 100_000).replace('y",', "y,"))]
+    judged = judge_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()
+    found = {r["line_no"]: r for r in judged}
+    assert found[2]["status"] == "good" and found[2]["city"] == long.replace('""', '"')
+    assert found[3]["status"] == "bad"
+
+
+def test_csv_reports_keep_text_unchanged(spark, tmp_path):
+    from stellate.sources.csv_export import write_csv
+
+    cities = [" Velmora", "Velmora ", "Velmora", 'The "Old" Port', "Ost, West", None]
+    path = write_csv(spark.createDataFrame([(c, 1) for c in cities], "city string, n int"), str(tmp_path / "csv"))
+    read = spark.read.option("header", True).option("escape", '"').csv(path)
+    assert sorted(map(repr, (r["city"] for r in read.collect()))) == sorted(map(repr, cities))
+
+
+def test_final_hours_drop_reports_that_come_later(spark, tmp_path):
+    from stellate.schema import REPORT_SCHEMA
+    from stellate.streaming.jobs import watermarked_hourly_counts_stream
+
+    # Made-up reports: the second batch holds one for an hour that is final by then.
+    day = lambda d, h: dt.datetime(2025, 3, d, h, 10)
+    row = lambda seq, at: (f"ACC-{seq}", at, "Ost", "Tunnel", "Rain", "Minor", 5.0, 0, 1, seq, at, None)
+    raw, table, checkpoint = (str(tmp_path / n) for n in ("raw", "table", "checkpoint"))
+    for batch in ([row(1, day(1, 8)), row(2, day(1, 8)), row(3, day(4, 9))], [row(4, day(1, 8)), row(5, day(8, 9))]):
+        spark.createDataFrame(batch, REPORT_SCHEMA).coalesce(1).withColumn("seq_range", F.lit(0).cast("long")).write.mode(
+            "append"
+        ).partitionBy("seq_range").parquet(raw)
+        watermarked_hourly_counts_stream(spark, raw, table, checkpoint)
+    found = {(r.city, r.hour_start): r.report_count for r in spark.read.parquet(table).collect()}
+    assert found == {("Ost", dt.datetime(2025, 3, 1, 8)): 2, ("Ost", dt.datetime(2025, 3, 4, 9)): 1}
