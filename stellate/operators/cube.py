@@ -192,9 +192,18 @@ class Cube:
         for m in base:
             on_rows = [a for a in m.pins if a in rows]
             if on_rows:
-                others = [r for r in rows if r not in on_rows]
+                # Subtotals of the same keys are no members, so each level spreads its own.
+                others = [r for r in rows if r not in on_rows] + ["_gid"] * (rollup or cube)
                 out = out.withColumn(m.name, F.max(m.name).over(Window.partitionBy(*others)))
 
+        # A slicer on a pinned attribute picks its rows last, so that it doesn't hide the pinned member.
+        for i, name in enumerate(rows):
+            if name in pinned and name in slicer:
+                chosen = _member_condition({name: slicer[name]})
+                if rollup or cube:
+                    chosen = chosen | (F.col("_gid").bitwiseAND(1 << (len(rows) - 1 - i)) != 0)
+                out = out.where(chosen)
+
         measure_cols = {n: F.col(n) for n in base_names}
         for calc in wanted_calc:
             out = out.withColumn(calc.name, calc.formula(measure_cols))

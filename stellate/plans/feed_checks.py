@@ -243,10 +243,11 @@ def _first_and_current(reports: DataFrame, value: str) -> DataFrame:
 def current_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents per severity after applying corrections, next to the count before them."""
     per_accident = _first_and_current(read_reports(spark, folder), "severity")
-    stacked = per_accident.select(F.col("_first").alias("severity"), F.lit(1).alias("f"), F.lit(0).alias("c")).unionByName(
-        per_accident.select(F.col("_current").alias("severity"), F.lit(0).alias("f"), F.lit(1).alias("c"))
+    sides = F.array(
+        F.struct(F.col("_first").alias("severity"), F.lit(1).alias("f"), F.lit(0).alias("c")),
+        F.struct(F.col("_current").alias("severity"), F.lit(0).alias("f"), F.lit(1).alias("c")),
     )
-    return stacked.groupBy("severity").agg(
+    return per_accident.select(F.inline(sides)).groupBy("severity").agg(
         F.sum("f").cast("long").alias("first_count"), F.sum("c").cast("long").alias("current_count")
     )
 

@@ -93,3 +93,12 @@ def test_query_matches_reference_sql(spark, request, scale, module, name, sql_na
     cols, expected = duckdb_rows(folder, getattr(module, sql_name))
     assert df.columns == cols
     assert same_rows(rows_of(df), expected, ordered)
+
+
+def test_sql_over_the_stored_star(spark, sf0001):
+    from stellate.plans.reports import STAR_SQL_DEFAULT, star_sql
+
+    df = star_sql(spark, sf0001)
+    columns, expected = duckdb_rows(sf0001, STAR_SQL_DEFAULT)
+    assert df.columns == columns and same_rows(rows_of(df), expected)
+    assert star_sql(spark, sf0001, "SELECT COUNT(*) AS n FROM dim_time").first()["n"] == 26304

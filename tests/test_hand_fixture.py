@@ -118,6 +118,31 @@ def test_pinned_attribute_on_rows_spreads_its_member(spark, tmp_path):
     assert got[("Hanoi", 0)] == (1, 2) and got[("Hanoi", 1)] == (2, 2)
 
 
+def test_pinned_member_stays_within_its_subtotal_level(spark, tmp_path):
+    rows = [(*r[:2], None, *r[3:]) if r[2] == "Da Nang" else r for r in HAND_ROWS]
+    cells = Cube(built(spark, tmp_path, rows)).query(
+        rows=["city", "is_night"], measures=["night_accidents"], cube=True, level_column="level"
+    )
+    nights = {(r.level, r.city): r.night_accidents for r in cells.where("is_night = 1 or level in ('01', '11')").collect()}
+    assert nights["00", None] == nights["01", None] == 2
+    assert nights["00", "Hanoi"] == 2
+    assert nights["10", None] == nights["11", None] == sum(n for (level, _), n in nights.items() if level == "01" and n)
+
+
+def test_slicer_on_a_pinned_attribute_picks_rows_last(spark, tmp_path):
+    cube = Cube(built(spark, tmp_path))
+    cells = cube.query(rows=["city", "is_night"], measures=["night_accidents"], slicer={"is_night": 0}).collect()
+    assert {r.is_night for r in cells} == {0}
+    assert {r.city: r.night_accidents for r in cells}["Hanoi"] == 2
+
+
+def test_shares_of_trillions_round_exactly(spark):
+    from stellate.functions.numeric import half_up_pct
+
+    counts = spark.createDataFrame([(2_024_847_847_043, 2_595_245_843_701)], "part long, total long")
+    assert counts.select(half_up_pct("part", "total")).first()[0] == 78.02
+
+
 def test_rollup_levels_add_up(spark, tmp_path):
     cube = Cube(built(spark, tmp_path))
     cells = cube.query(["year", "month"], ["accident_count"], rollup=True, level_column="lvl").collect()
