@@ -18,12 +18,17 @@ import numpy as np
 # Words a worker remembers before it starts afresh; about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 TOKENIZER_CALL = 20_000
+# New words go to the tokenizer this many to a line, which costs far less than
+# a call for each.
+LINE_WORDS = 100
 
 # Python counts these control characters as white space, Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # White space other than a single space or line feed between two words.
 UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
 SPACED_WORD = re.compile(r"\s*\S+|\s+\Z")
+# Stands between words that are encoded in one line.
+WORD_MARK = "\x01"
 
 
 class WordMemory(dict):
@@ -46,19 +51,58 @@ class WordMemory(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+def encode_lines(
+    words: list[str],
+    between: str,
+    encode_new: Callable[[list[str]], list[bytes]],
+    borders: Callable[[np.ndarray], tuple[np.ndarray, int]],
+) -> list[bytes]:
+    """Each word's ids, from lines of words joined by ``between``.
+
+    ``borders`` finds where the words of a line start in its ids, and says how
+    many ids stand between two words. A line with another number of starts than
+    words is encoded word by word.
+    """
+    lines = [words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+    found = []
+    for line, ids in zip(lines, encode_new([between.join(line) for line in lines])):
+        starts, gap = borders(np.frombuffer(ids, dtype="<u4"))
+        if len(starts) != len(line):
+            found += encode_new(line)
+            continue
+        at = (4 * starts).tolist()
+        found += [ids[a : b - 4 * gap] for a, b in zip(at, [*at[1:], len(ids) + 4 * gap])]
+    return found
+
+
 class SpacedEncoder:
     """Encodes texts whose tokens keep the white space before a word.
 
     ``encode_new`` maps strings to ids as little-endian unsigned 32-bit bytes.
     It must split as byte-level tokenizers do: white space only starts a
-    token, and a line feed before a word is a token of its own.
+    token, and a line feed before a word is a token of its own. ``starts``
+    tells for each id whether its token starts with white space; with it, new
+    words are encoded in lines.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
-        self.encode_new = encode_new
-        self.even = WordMemory(lambda words: encode_new([w if w[0] == "\n" else " " + w for w in words]))
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], starts: np.ndarray | None = None):
+        self.encode_new, self.starts = encode_new, starts
+        self.even = WordMemory(self._encode_words)
         self.uneven = WordMemory(encode_new)
 
+    @classmethod
+    def of(cls, tokenizer, encode_new: Callable[[list[str]], list[bytes]]) -> SpacedEncoder:
+        """An encoder for a byte-level tokenizer, which writes a space as Ġ and a line feed as Ċ."""
+        starts = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        starts[[i for token, i in tokenizer.get_vocab().items() if token[0] in "ĠĊ"]] = True
+        return cls(encode_new, starts)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        spaced = [w if w[0] == "\n" else " " + w for w in words]
+        if self.starts is None:
+            return self.encode_new(spaced)
+        return encode_lines(spaced, "", self.encode_new, lambda ids: (np.flatnonzero(self.starts[ids]), 0))
+
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
@@ -73,11 +117,29 @@ class SpacedEncoder:
 
 
 class BareEncoder:
-    """Encodes texts for tokenizers that drop all white space."""
+    """Encodes texts for tokenizers that drop all white space.
+
+    New words are encoded in lines, told apart by ``WORD_MARK`` if that is a
+    single token.
+    """
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.words = WordMemory(encode_new)
+        self.words = WordMemory(self._encode_words)
+        self.mark = np.frombuffer(encode_new([WORD_MARK])[0], dtype="<u4")
+
+    @classmethod
+    def of(cls, tokenizer, encode_new: Callable[[list[str]], list[bytes]]) -> BareEncoder:
+        """An encoder for a tokenizer that drops white space."""
+        return cls(encode_new)
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if len(self.mark) != 1:
+            return self.encode_new(words)
+        return encode_lines(words, f" {WORD_MARK} ", self.encode_new, self._borders)
+
+    def _borders(self, ids: np.ndarray) -> tuple[np.ndarray, int]:
+        return np.append(0, np.flatnonzero(ids == self.mark[0]) + 1), 1
 
     def encode(self, text: str) -> bytes:
         if SEPARATORS.search(text):
@@ -109,5 +171,5 @@ def text_encoder(definition: str, kind: type) -> SpacedEncoder | BareEncoder:
             return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
         _encoders.clear()
-        _encoders[key] = kind(encode_new)
+        _encoders[key] = kind.of(tokenizer, encode_new)
     return _encoders[key]
