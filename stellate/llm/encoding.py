@@ -24,8 +24,8 @@ LINE_WORDS = 100
 
 # Python counts these control characters as white space, Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-# White space other than a single space or line feed between two words.
-UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]|\A\s|\s\Z")
+# White space other than spaces and line feeds.
+RARE_SPACE = re.compile(r"[^\S \n]")
 SPACED_WORD = re.compile(r"\s*\S+|\s+\Z")
 # Stands between words that are encoded in one line.
 WORD_MARK = "\x01"
@@ -106,14 +106,16 @@ class SpacedEncoder:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        if SEPARATORS.search(text):
+        rare = RARE_SPACE.search(text)
+        if rare and SEPARATORS.search(text):
             return self.encode_new([text])[0]
-        if UNEVEN_SPACE.search(text):
-            return self.uneven.joined(SPACED_WORD.findall(text))
         # A line feed put in front makes the first word like every other; its
         # own token, four bytes, is taken off again.
-        words = ("\n" + text).replace("\n", " \n").split(" ")
-        return self.even.joined(words[1:])[4:]
+        spaced = ("\n" + text).replace("\n", " \n")
+        # Anything but a single space or line feed between two words.
+        if rare or "  " in spaced or "\n " in spaced or spaced[-1] in " \n":
+            return self.uneven.joined(SPACED_WORD.findall(text))
+        return self.even.joined(spaced.split(" ")[1:])[4:]
 
 
 class BareEncoder:
