@@ -1,11 +1,13 @@
-"""Removing passages that repeat earlier text, by winnowing over line hashes.
+"""Removing passages that repeat earlier text, found by hashes of short runs of lines.
 
-A text is cut into lines, and these further at punctuation, so that a passage
-pasted into a paragraph still consists of whole pieces, here called lines too. Of every two
-neighbouring lines the one with the smaller hash is a fingerprint, so two equal
-lines in a row always share one. Fingerprints that occur more than once are
-extended to the lines on both sides; what matches an earlier place joins into
-runs, and runs that are long enough are deleted. The first occurrence stays.
+A text is cut into lines, and these further at punctuation. Pieces that are
+still long are cut before long words, then before shorter ones. So the words
+themselves decide where the borders are, and a passage is cut alike wherever it
+was pasted, but for less than ``LONG_LINE`` characters at either end. All pieces
+are called lines here.
+
+Every shortest run of lines that is long enough to count is hashed as a whole.
+Runs that occurred before are deleted. The first occurrence stays.
 
 Everything runs on built-in functions. Rows that travel hold hashes and
 positions; texts are moved once, to delete from them.
@@ -22,80 +24,85 @@ from stellate.llm.corpus import read_documents, staged
 MIN_RUN_CHARS = 120
 # A line reaches up to the next text after a line feed or a punctuation mark.
 LINE_BORDER = r"(?<=\n)(?=\S)|(?<=[.!?,;:] )(?=\S)"
+# Longer lines are cut before words of at least so many characters, in turn.
+LONG_LINE = 60
+BORDER_WORDS = (9, 7, 5, 1)
 OUTER_SPACE = " \t\n\r"
+# Runs of up to so many lines are measured without a loop.
+FEW_LINES = 10
 
 
 def _lines(text: str):
-    return F.split(F.col(text), LINE_BORDER, -1)
+    lines = F.split(F.col(text), LINE_BORDER, -1)
+    for size in BORDER_WORDS:
+        border = rf"(?<=\s)(?=\S{{{size}}})"
+        cut = lambda line: F.when(F.length(line) > LONG_LINE, F.split(line, border, -1)).otherwise(F.array(line))
+        lines = F.flatten(F.transform(lines, cut))
+    return lines
+
+
+def _run_length(i, min_run_chars: int):
+    """How many lines from line ``i`` on make up ``min_run_chars``; null if the text ends before."""
+    chars, found = F.get("n", i), F
+    for count in range(1, FEW_LINES + 1):
+        found = found.when(chars >= min_run_chars, count)
+        chars = chars + F.get("n", i + count)
+    add = lambda run, n: F.when(run["chars"] >= min_run_chars, run).otherwise(
+        F.struct((run["chars"] + n).alias("chars"), (run["count"] + 1).alias("count"))
+    )
+    none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("count"))
+    enough = lambda run: F.when(run["chars"] >= min_run_chars, run["count"])
+    return found.when(
+        F.get("n", i + FEW_LINES).isNotNull(), F.aggregate(F.slice("n", i + 1, min_run_chars), none, add, enough)
+    )
+
 
+def line_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
+    """The runs of lines of ``docs(doc_id, version, text)`` that just reach ``min_run_chars``: ``key``, ``pos`` and ``size``.
 
-def line_fingerprints(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """The winnowed lines of ``docs(doc_id, version, text)`` with the hashes and lengths of their neighbours."""
+    Any longer run is covered by those within it: one starts at each line, and
+    one ends at each line, as far as there is room.
+    """
     hashed = docs.select("doc_id", "version", _lines("text").alias("lines")).select(
         "doc_id",
         "version",
         F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(OUTER_SPACE)))).alias("h"),
         F.transform("lines", F.length).alias("n"),
     )
-    at = lambda name, i: F.get(F.col(name), i)
-    chosen = F.filter(
-        F.sequence(F.lit(0), F.size("h") - 1),
-        lambda i: (at("n", i) >= min_run_chars) | (at("h", i) <= at("h", i + 1)) | (at("h", i) <= at("h", i - 1)),
-    )
-    line = lambda i: F.struct(
-        i.alias("pos"),
-        at("h", i).alias("h"),
-        at("h", i - 1).alias("h_before"),
-        at("h", i + 1).alias("h_after"),
-        at("n", i).alias("n"),
-        at("n", i - 1).alias("n_before"),
-        at("n", i + 1).alias("n_after"),
+    places = F.sequence(F.lit(0), F.size("h") - 1)
+    measured = hashed.withColumn("sizes", F.transform(places, lambda i: _run_length(i, min_run_chars)))
+    run = lambda i, size: F.struct(
+        F.xxhash64(F.slice("h", i + 1, size)).alias("key"), i.alias("pos"), size.alias("size")
     )
-    return hashed.select("doc_id", "version", F.explode(F.transform(chosen, line)).alias("line")).select(
-        "doc_id", "version", "line.*"
+    # Where the next line's run ends more than one line later, longer runs from this line fill the gap.
+    longest = lambda i: F.greatest(F.get("sizes", i), F.coalesce(F.get("sizes", i + 1), F.size("h") - i))
+    runs = F.transform(
+        F.filter(places, lambda i: F.get("sizes", i).isNotNull()),
+        lambda i: F.transform(F.sequence(F.get("sizes", i), longest(i)), lambda size: run(i, size)),
     )
-
-
-def _repeats(rows: DataFrame, key: str) -> DataFrame:
-    """Rows whose key occurs more than once, with the place of its first occurrence as ``first``."""
-    place = F.struct("doc_id", "version", "pos")
-    firsts = rows.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    return rows.join(firsts.drop("times"), key)
+    return measured.select("doc_id", "version", F.explode(F.flatten(runs)).alias("run")).select("doc_id", "version", "run.*")
 
 
 def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """doc_id, version and ``runs``: the line ranges of each text that repeat earlier text."""
-    fingerprints = _repeats(line_fingerprints(docs, min_run_chars), "h")
-    pair = lambda a, b, pos, m, n: F.struct(
-        F.xxhash64(a, b).alias("key"), F.expr(pos).alias("pos"), F.array(m, n).alias("sizes")
-    )
-    alone = F.struct(F.col("h").alias("key"), F.col("pos"), F.array("n").alias("sizes"))
-    extended = F.array(
-        F.when(F.col("h_after").isNotNull(), pair("h", "h_after", "pos", "n", "n_after")),
-        F.when(F.col("h_before").isNotNull(), pair("h_before", "h", "pos - 1", "n_before", "n")),
-        F.when(F.col("n") >= min_run_chars, alone),
-    )
-    matches = (
-        fingerprints.select("doc_id", "version", F.explode(extended).alias("m"))
-        .where("m is not null")
-        .select("doc_id", "version", "m.*")
-    )
-    later = _repeats(staged(matches.distinct(), "line-matches"), "key").where(
-        ~F.struct("doc_id", "version", "pos").eqNullSafe(F.col("first"))
-    )
-    lines = (
-        later.select("doc_id", "version", "pos", F.posexplode("sizes").alias("i", "n"))
-        .select("doc_id", "version", (F.col("pos") + F.col("i")).alias("pos"), "n")
-        .distinct()
+    rows = line_runs(docs, min_run_chars)
+    place = F.struct("doc_id", "version", "pos")
+    firsts = rows.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    # A run that overlaps its own first occurrence is still part of it.
+    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
+    later = rows.join(staged(firsts.drop("times"), "first-runs"), "key").where(
+        ~(same_text & (F.col("pos") < F.col("first.pos") + F.col("size")))
     )
-    order = Window.partitionBy("doc_id", "version").orderBy("pos")
+    order = Window.partitionBy("doc_id", "version").orderBy("pos", "high")
+    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        lines.withColumn("island", F.col("pos") - F.row_number().over(order))
+        later.select("doc_id", "version", "pos", (F.col("pos") + F.col("size") - 1).alias("high"))
+        .withColumn("apart", F.coalesce(F.col("pos") > reached + 1, F.lit(True)).cast("int"))
+        .withColumn("island", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("doc_id", "version", "island")
-        .agg(F.min("pos").alias("low"), F.max("pos").alias("high"), F.sum("n").alias("chars"))
-        .where(F.col("chars") >= min_run_chars)
+        .agg(F.min("pos").alias("low"), F.max("high").alias("high"))
         .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("low", "high")).alias("runs"), F.sum("chars").alias("chars"))
+        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
     )
 
 
@@ -110,17 +117,20 @@ def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -
     version = F.hash("text")
     found = repeated_runs(docs.select("doc_id", version.alias("version"), "text").where("text <> ''"), min_run_chars)
     found = staged(found, "repeated-runs").select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("runs").alias("_runs"), F.col("chars").alias("_chars")
+        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("runs").alias("_runs")
     )
     matched = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (version == F.col("_version")), "left")
     kept = F.filter(
         _lines("text"), lambda line, i: ~F.exists("_runs", lambda run: i.between(run["low"], run["high"]))
     )
-    return matched.select(
-        *[F.col(c) for c in docs.columns if c not in ("text", "removed_chars")],
+    others = [F.col(c) for c in docs.columns if c not in ("text", "removed_chars")]
+    cut = matched.select(
+        *others,
         F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
-        F.coalesce("_chars", F.lit(0)).alias("removed_chars"),
+        F.length("text").alias("_length"),
     )
+    removed = F.coalesce(F.col("_length") - F.length("text"), F.lit(0)).cast("long")
+    return cut.select(*others, "text", removed.alias("removed_chars"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

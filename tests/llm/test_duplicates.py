@@ -70,6 +70,23 @@ def test_later_copies_of_a_passage_are_cut_and_the_rest_stays(spark):
     assert found[2]["text"].startswith(prose(24, 2)) and "At the end." in found[4]["text"]
 
 
+def test_passages_without_punctuation_are_cut_wherever_they_were_pasted(spark):
+    plain = lambda words, seed: prose(words, seed).replace(".", "")
+    shared, same = plain(60, 9), " ".join(["lu"] * 100)
+    texts = [f"{plain(30 + i, i)} {shared} {plain(30, 50 + i)} {same} {plain(20, 80 + i)}" for i in range(3)]
+    rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(table(spark, texts)).collect()}
+    assert rows[0].startswith(texts[0][:-len(plain(20, 80)) - 200]) and rows[0].endswith(plain(20, 80))
+    for i in (1, 2):
+        assert shared[60:-60] not in rows[i] and "lu " * 20 not in rows[i]
+        assert rows[i].startswith(plain(30 + i, i)) and rows[i].endswith(plain(20, 80 + i))
+
+
+def test_long_runs_of_short_lines_are_cut_to_their_ends(spark):
+    shared = "".join(f"{word}\n" for word in prose(80, 4).replace(".", "").split())
+    rows = line_dedup.remove_repeated_lines(table(spark, [f"One.\n{shared}Two.", f"Three.\n{shared}Four."])).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {0: f"One.\n{shared}Two.", 1: "Three.\nFour."}
+
+
 def test_line_dedup_keeps_odd_rows_and_short_repeats(spark):
     docs = table(spark, [*ODD_TEXTS, "Thanks.\nBye.", "Thanks.\nBye."])
     rows = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
