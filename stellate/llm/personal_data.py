@@ -1,26 +1,27 @@
 """Finding and removing personal data, and the terms that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers. Removing these
-alone may not be enough: a nickname or a street that shows up beside one
+alone may not be enough: a nickname or a street that shows up with one
 person's number again and again still points to that person. So the corpus
-tells how much a term near a protected value reveals: the bits of information
+tells how much a term reveals about a protected value: the bits of information
 that seeing the term gives about the value, from the documents that hold the
-value, the term, or both. Terms above the threshold are generalised with it.
+value, the term, or both. Terms above the threshold are generalised wherever
+they stand, also in documents without the value.
 
-A term counts only if it accompanies the value in several different contexts.
-Copies of one document repeat a context and add nothing.
+A term counts only if it shares several documents with the value.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
-from zlib import crc32
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from stellate.llm.corpus import read_documents, staged, text_slices
@@ -34,17 +35,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 
-CONTEXT_WORDS = 4
-CONTEXT_CHARS = 80
-MIN_CONTEXTS = 3
+MIN_DOCUMENTS = 3
 # A term gives a value away if at least half of the documents with the term
-# hold the value near it, and if it narrows the value down by this many bits.
+# hold the value, and if it narrows the value down by this many bits.
 MIN_SHARE = 0.5
 MIN_BITS = 4.0
-FILTER_BITS = 1 << 20
+FILTER_BITS = 1 << 23
 REMEMBERED_WORDS = 500_000
+HELD_SUMS = 500_000
 
-FOUND = "spans array<struct<kind:string,start:int,end:int>>, nearby array<struct<value:long,term:string,start:int,end:int,context:long>>"
+SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -91,140 +91,207 @@ def _hash(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts).encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def terms_nearby(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The terms within a few words of each protected value, with their places."""
-    taken = [(a, b) for _, a, b in spans]
-    found = []
-    for kind, start, end in spans:
-        value = _hash(kind, text[start:end].lower() if kind == "email" else re.sub(r"[^0-9.]", "", text[start:end]))
-        low = max(0, start - CONTEXT_CHARS)
-        before = [(low + m.start(), low + m.end()) for m in re.finditer(r"\S+", text[low:start])][-CONTEXT_WORDS:]
-        after = [(end + m.start(), end + m.end()) for m in re.finditer(r"\S+", text[end : end + CONTEXT_CHARS])][:CONTEXT_WORDS]
-        words = [(a, b) for a, b in before + after if not any(a < d and c < b for c, d in taken)]
-        terms = [as_term(text[a:b]) for a, b in words]
-        for (a, b), term in zip(words, terms):
-            if term:
-                context = _hash(*(t for t in terms if t != term))
-                found.append({"value": value, "term": term, "start": a, "end": b, "context": context})
-    return found
+def without_values(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of protected values, so that words beside them stand alone."""
+    parts, at = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if end > at:
+            start = max(start, at)
+            parts += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join(parts) + text[at:]
 
 
-def find_values(docs: DataFrame) -> DataFrame:
-    """doc_id, version (a hash that tells rows with one doc_id apart), the protected ``spans`` and the terms ``nearby``."""
-    schema = StructType.fromDDL("doc_id long, version int, " + FOUND)
-    from pyspark.sql.pandas.types import to_arrow_type
+class TermKeys(dict):
+    """Hashes of words as terms, remembered; 0 for words that tell nothing."""
+
+    def __missing__(self, word: str) -> int:
+        term = as_term(word)
+        self[word] = key = _hash(term) if term else 0
+        return key
+
+    def of(self, text: str) -> set[int]:
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        return set(map(self.__getitem__, set(text.split()))) - {0}
+
 
-    kinds = [to_arrow_type(f.dataType) for f in schema.fields[2:]]
+def value_keys(text: str, spans: list[tuple[str, int, int]]) -> set[int]:
+    """A hash for each different protected value, however it is written."""
+    plain = lambda kind, value: value.lower() if kind == "email" else re.sub(r"[^0-9.]", "", value)
+    return {_hash(kind, plain(kind, text[start:end])) for kind, start, end in spans}
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("text").alias("copy"), "text")
+
+
+def find_values(docs: DataFrame) -> DataFrame:
+    """``copy``, a hash of the whole text, and the protected ``values`` of each document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            spans = [personal_spans(text) for text in texts]
-            nearby = [terms_nearby(text, s) if s else [] for text, s in zip(texts, spans)]
-            rows = [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in spans]
-            columns = [part.column("doc_id"), part.column("version"), pa.array(rows, kinds[0]), pa.array(nearby, kinds[1])]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            values = [list(value_keys(text, personal_spans(text))) for text in texts]
+            yield pa.RecordBatch.from_arrays([part.column("copy"), pa.array(values, pa.list_(pa.int64()))], ["copy", "values"])
+
+    return _hashed(docs).mapInArrow(find, "copy long, values array<long>")
+
+
+def _sorted(column: DataFrame) -> np.ndarray:
+    return np.sort(column.toArrow().column(0).to_numpy())
+
+
+def _among(values: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Which values are in the ascending array ``held``."""
+    if not len(held):
+        return np.zeros(len(values), dtype=bool)
+    return held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
+
+
+class Sums(dict):
+    """Sums of shares for keys of one or two hashes."""
+
+    def add(self, keys: Iterable, share: float) -> None:
+        for key in keys:
+            self[key] = self.get(key, 0.0) + share
+
+    def taken(self, names: list[str]) -> pa.RecordBatch:
+        """The sums as a batch; none are left behind."""
+        keys = np.array(list(self), dtype=np.int64).reshape(len(self), len(names))
+        columns = [*map(pa.array, np.ascontiguousarray(keys.T)), pa.array(self.values(), pa.float64())]
+        self.clear()
+        return pa.RecordBatch.from_arrays(columns, [*names, "n"])
+
+
+def count_pairs(docs: DataFrame, values: np.ndarray, holders: np.ndarray) -> DataFrame:
+    """``(value, term, n_both)``: how many texts hold each of ``values`` and a term. ``holders`` are the hashes of texts with values."""
+    shared = docs.sparkSession.sparkContext.broadcast((values, holders))
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"), "text").mapInArrow(find, schema)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (values, holders), keys, sums = shared.value, TermKeys(), Sums()
+        wanted = set(values.tolist())
+        for part, texts in text_slices(batches):
+            hashes = part.column("copy").to_numpy()
+            for i in np.flatnonzero(_among(hashes, holders)):
+                spans = personal_spans(texts[i])
+                terms = keys.of(texts[i])
+                for value in wanted & value_keys(texts[i], spans):
+                    sums.add(zip(repeat(value), terms), 1)
+                    if len(sums) > HELD_SUMS:
+                        yield sums.taken(["value", "term"])
+        yield sums.taken(["value", "term"])
+
+    counted = _hashed(docs).mapInArrow(count, "value long, term long, n double")
+    return counted.groupBy("value", "term").agg(F.round(F.sum("n")).alias("n_both")).where(F.col("n_both") >= MIN_DOCUMENTS)
 
 
 def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(term, n_docs)``: how many documents hold each of ``terms(term)``.
+    """``(term, n_docs)``: how many texts hold each of ``terms(term)``.
 
-    A bit for each term's checksum, a fixed number of bits in all, keeps most
-    other words from leaving their task; the join then settles the rest.
+    A bit for each term, a fixed number of bits in all, keeps most other words
+    from leaving their task; the join then settles the rest.
     """
-    checksum = F.crc32(F.col("term").cast("binary")) % FILTER_BITS
-    bits = bytearray(FILTER_BITS)
-    for row in terms.select(checksum.alias("bit")).distinct().toLocalIterator():
-        bits[row["bit"]] = 1
-    shared = docs.sparkSession.sparkContext.broadcast(bytes(bits))
+    bits = np.zeros(FILTER_BITS, dtype=bool)
+    bits[_sorted(terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("bit")).distinct())] = True
+    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = shared.value, {}
-        for _, texts in text_slices(batches):
-            counts: Counter = Counter()
+        packed, keys, sums = shared.value, TermKeys(), Sums()
+        bits = np.unpackbits(packed).tobytes()
+        for part, texts in text_slices(batches):
             for text in texts:
-                words = set(text.split())
-                if len(known) + len(words) > REMEMBERED_WORDS:
-                    known.clear()
-                for word in words.difference(known):
-                    term = as_term(word)
-                    known[word] = term if bits[crc32(term.encode("utf-8", "surrogatepass")) % FILTER_BITS] else ""
-                counts.update(set(map(known.__getitem__, words)))
-            counts.pop("", None)
-            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["term", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "term string, n long")
-    return counted.groupBy("term").agg(F.sum("n").alias("n_docs")).join(terms, "term", "left_semi")
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``(value, term, bits)``: the terms that give a protected value away."""
-    nearby = found.select("doc_id", "version", F.explode("nearby").alias("n")).select("doc_id", "version", "n.*")
-    pairs = (
-        nearby.groupBy("value", "term", "context")
-        .agg(F.countDistinct("doc_id", "version").alias("n"))
-        .groupBy("value", "term")
-        .agg(F.count("*").alias("contexts"), F.sum("n").alias("n_both"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
-    )
-    pairs = staged(pairs, "term-pairs")
-    values = nearby.select("value", "doc_id", "version").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+                terms = keys.of(text)
+                sums.add([term for term in terms if bits[term % FILTER_BITS]], 1)
+                if len(sums) > HELD_SUMS:
+                    yield sums.taken(["term"])
+        yield sums.taken(["term"])
+
+    counted = _hashed(docs).mapInArrow(count, "term long, n double")
+    return counted.groupBy("term").agg(F.round(F.sum("n")).alias("n_docs")).join(terms, "term", "left_semi")
+
+
+def revealing_terms(docs: DataFrame) -> np.ndarray:
+    """The hashes of all terms that give a protected value away, ascending."""
+    found = staged(find_values(docs), "personal-data")
+    held = found.select("copy", F.explode("values").alias("value")).distinct()
+    values = held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= MIN_DOCUMENTS)
+    values = staged(values, "repeated-values")
+    holders = _sorted(held.join(values, "value", "left_semi").select("copy").distinct())
+    if not len(holders):
+        return holders
+    n_texts = found.count()
+    pairs = staged(count_pairs(docs, _sorted(values.select("value")), holders), "term-pairs")
     terms = count_terms(docs, pairs.select("term").distinct())
-    bits = F.log2(F.col("n_both") * F.lit(found.count()) / (F.col("n_docs") * F.col("n_value")))
-    return (
-        pairs.join(terms, "term")
-        .join(values, "value")
-        .withColumn("bits", bits)
-        .where((F.col("n_both") >= MIN_SHARE * F.col("n_docs")) & (F.col("bits") >= MIN_BITS))
-        .select("value", "term", "bits")
+    bits = F.log2(F.col("n_both") * F.lit(n_texts) / (F.col("n_docs") * F.col("n_value")))
+    revealing = pairs.join(terms, "term").join(values, "value").where(
+        (F.col("n_both") >= MIN_SHARE * F.col("n_docs")) & (bits >= MIN_BITS)
     )
+    return _sorted(revealing.select("term").distinct())
+
+
+class TermFinder:
+    """Finds every place of the terms whose hashes are in the ascending array ``revealing``."""
+
+    def __init__(self, revealing: np.ndarray):
+        self.revealing, self.keys = set(revealing.tolist()), TermKeys()
+
+    def spans(self, text: str, values: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+        text = without_values(text, values)
+        if self.revealing.isdisjoint(self.keys.of(text)):
+            return []
+        return [("term", *m.span()) for m in re.finditer(r"\S+", text) if self.keys[m[0]] in self.revealing]
+
+
+def _as_rows(spans: list[tuple[str, int, int]]) -> list[dict]:
+    return [{"kind": kind, "start": start, "end": end} for kind, start, end in spans]
 
 
 def protected_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, version, ``spans`` of protected values and ``terms``, the spans of terms that give them away.
+    """doc_id, ``spans`` of protected values and ``terms``, the spans of terms that give one away.
 
     One row for each row of ``docs``; null texts have no spans.
     """
-    found = staged(find_values(docs), "personal-data")
-    nearby = found.select("doc_id", "version", F.explode("nearby").alias("n")).select("doc_id", "version", "n.*")
-    term = F.struct(F.lit("term").alias("kind"), "start", "end")
-    terms = (
-        nearby.join(revealing_terms(docs, found), ["value", "term"])
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
-        .agg(F.sort_array(F.collect_set(term)).alias("terms"))
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("version") == F.col("_version"))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
-    return found.join(terms, same, "left").select("doc_id", "version", "spans", F.coalesce("terms", none).alias("terms"))
+    shared = docs.sparkSession.sparkContext.broadcast(revealing_terms(docs))
+    schema = StructType.fromDDL(f"doc_id long, spans {SPANS}, terms {SPANS}")
+    kind = to_arrow_type(schema["spans"].dataType)
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = TermFinder(shared.value)
+        for part, texts in text_slices(batches):
+            spans = [personal_spans(text) for text in texts]
+            terms = [finder.spans(text, values) for text, values in zip(texts, spans)]
+            columns = [pa.array(map(_as_rows, column), kind) for column in (spans, terms)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], schema.names)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(find, schema)
 
-def generalise(text: str, spans: list[dict]) -> str:
+
+def generalise(text: str, spans: list[tuple[str, int, int]]) -> str:
     """The text with each span replaced by its kind in brackets; spans that overlap become one."""
     parts, at = [], 0
-    for span in sorted(spans, key=lambda s: (s["start"], -s["end"])):
-        if span["start"] >= at:
-            parts += [text[at : span["start"]], f"[{span['kind'].upper()}]"]
-        at = max(at, span["end"])
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
     return "".join(parts) + text[at:]
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with protected values and revealing terms generalised in ``text``; every row and column stays."""
-    spans = protected_spans(docs).select("doc_id", "version", F.concat("spans", "terms").alias("_spans"))
-    spans = spans.where(F.size("_spans") > 0).dropDuplicates(["doc_id", "version"])
-    spans = spans.withColumnsRenamed({"doc_id": "_doc", "version": "_version"})
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash("text") == F.col("_version"))
+    shared = docs.sparkSession.sparkContext.broadcast(revealing_terms(docs))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = TermFinder(shared.value)
         for part, texts in text_slices(batches):
             at = part.schema.get_field_index("text")
-            spans = part.column("_spans").to_pylist()
-            new = [generalise(t, s) if s else old for t, s, old in zip(texts, spans, part.column(at).to_pylist())]
-            yield part.set_column(at, "text", pa.array(new, pa.string())).drop_columns(["_spans"])
-
-    joined = docs.join(spans, same, "left").select(*docs.columns, "_spans")
-    return joined.mapInArrow(rewrite, docs.schema)
+            new = part.column(at).to_pylist()
+            for i, text in enumerate(texts):
+                values = personal_spans(text)
+                if spans := values + finder.spans(text, values):
+                    new[i] = generalise(text, spans)
+            yield part.set_column(at, "text", pa.array(new, pa.string()))
+
+    return docs.mapInArrow(rewrite, docs.schema)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

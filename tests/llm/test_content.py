@@ -43,6 +43,15 @@ def test_personal_data_and_its_revealing_terms_are_generalised(spark):
     assert rows[5] is None and rows[6] == "" and rows[10] == prose(30, 203)
 
 
+def test_revealing_terms_are_found_and_generalised_anywhere_in_a_text(spark):
+    # The address and nickname are made up.
+    far = [f"Grumblefoot {prose(60, i)} ann@example.org" for i in range(4)]
+    docs = table(spark, [*far, f"{prose(20, 50)} grumblefoot {prose(20, 51)}"] + [prose(30, 200 + i) for i in range(100)])
+    rows = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert all("grumblefoot" not in text.lower() for text in rows.values())
+    assert rows[4] == f"{prose(20, 50)} [TERM] {prose(20, 51)}" and rows[5] == prose(30, 200)
+
+
 def test_toxic_words_are_learned_and_found(spark):
     # "zorgle" and "blarf" stand in for insults.
     bad = lambda i: f"{prose(40, i)} zorgle blarf you {prose(40, 5000 + i)}"
