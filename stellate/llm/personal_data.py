@@ -8,7 +8,8 @@ that seeing the term gives about the value, from the documents that hold the
 value, the term, or both. Terms above the threshold are generalised wherever
 they stand, also in documents without the value.
 
-A term counts only if it shares several documents with the value.
+A term counts only if it shares several documents with the value. Copies of one
+text count as one document.
 """
 
 from __future__ import annotations
@@ -148,6 +149,22 @@ def _among(values: np.ndarray, held: np.ndarray) -> np.ndarray:
     return held[np.minimum(np.searchsorted(held, values), len(held) - 1)] == values
 
 
+class Copies:
+    """How often each text occurs that occurs more than once."""
+
+    def __init__(self, found: DataFrame):
+        table = found.groupBy("copy").agg(F.count("*").alias("times")).where("times > 1").toArrow()
+        copies, times = (table.column(name).to_numpy() for name in ("copy", "times"))
+        order = np.argsort(copies)
+        self.copies, self.times = copies[order], times[order]
+
+    def shares(self, copies: np.ndarray) -> np.ndarray:
+        """What each document adds to a count, so that all copies of a text add up to one."""
+        shares, again = np.ones(len(copies)), _among(copies, self.copies)
+        shares[again] = 1 / self.times[np.searchsorted(self.copies, copies[again])]
+        return shares
+
+
 class Sums(dict):
     """Sums of shares for keys of one or two hashes."""
 
@@ -163,20 +180,21 @@ class Sums(dict):
         return pa.RecordBatch.from_arrays(columns, [*names, "n"])
 
 
-def count_pairs(docs: DataFrame, values: np.ndarray, holders: np.ndarray) -> DataFrame:
+def count_pairs(docs: DataFrame, copies: Copies, values: np.ndarray, holders: np.ndarray) -> DataFrame:
     """``(value, term, n_both)``: how many texts hold each of ``values`` and a term. ``holders`` are the hashes of texts with values."""
-    shared = docs.sparkSession.sparkContext.broadcast((values, holders))
+    shared = docs.sparkSession.sparkContext.broadcast((copies, values, holders))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (values, holders), keys, sums = shared.value, TermKeys(), Sums()
+        (copies, values, holders), keys, sums = shared.value, TermKeys(), Sums()
         wanted = set(values.tolist())
         for part, texts in text_slices(batches):
             hashes = part.column("copy").to_numpy()
+            shares = copies.shares(hashes).tolist()
             for i in np.flatnonzero(_among(hashes, holders)):
                 spans = personal_spans(texts[i])
                 terms = keys.of(texts[i])
                 for value in wanted & value_keys(texts[i], spans):
-                    sums.add(zip(repeat(value), terms), 1)
+                    sums.add(zip(repeat(value), terms), shares[i])
                     if len(sums) > HELD_SUMS:
                         yield sums.taken(["value", "term"])
         yield sums.taken(["value", "term"])
@@ -185,7 +203,7 @@ def count_pairs(docs: DataFrame, values: np.ndarray, holders: np.ndarray) -> Dat
     return counted.groupBy("value", "term").agg(F.round(F.sum("n")).alias("n_both")).where(F.col("n_both") >= MIN_DOCUMENTS)
 
 
-def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def count_terms(docs: DataFrame, copies: Copies, terms: DataFrame) -> DataFrame:
     """``(term, n_docs)``: how many texts hold each of ``terms(term)``.
 
     A bit for each term, a fixed number of bits in all, keeps most other words
@@ -193,15 +211,15 @@ def count_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """
     bits = np.zeros(FILTER_BITS, dtype=bool)
     bits[_sorted(terms.select(F.pmod("term", F.lit(FILTER_BITS)).alias("bit")).distinct())] = True
-    shared = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    shared = docs.sparkSession.sparkContext.broadcast((copies, np.packbits(bits)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed, keys, sums = shared.value, TermKeys(), Sums()
+        (copies, packed), keys, sums = shared.value, TermKeys(), Sums()
         bits = np.unpackbits(packed).tobytes()
         for part, texts in text_slices(batches):
-            for text in texts:
+            for text, share in zip(texts, copies.shares(part.column("copy").to_numpy()).tolist()):
                 terms = keys.of(text)
-                sums.add([term for term in terms if bits[term % FILTER_BITS]], 1)
+                sums.add([term for term in terms if bits[term % FILTER_BITS]], share)
                 if len(sums) > HELD_SUMS:
                     yield sums.taken(["term"])
         yield sums.taken(["term"])
@@ -219,9 +237,10 @@ def revealing_terms(docs: DataFrame) -> np.ndarray:
     holders = _sorted(held.join(values, "value", "left_semi").select("copy").distinct())
     if not len(holders):
         return holders
-    n_texts = found.count()
-    pairs = staged(count_pairs(docs, _sorted(values.select("value")), holders), "term-pairs")
-    terms = count_terms(docs, pairs.select("term").distinct())
+    copies = Copies(found)
+    n_texts = found.count() - int((copies.times - 1).sum())
+    pairs = staged(count_pairs(docs, copies, _sorted(values.select("value")), holders), "term-pairs")
+    terms = count_terms(docs, copies, pairs.select("term").distinct())
     bits = F.log2(F.col("n_both") * F.lit(n_texts) / (F.col("n_docs") * F.col("n_value")))
     revealing = pairs.join(terms, "term").join(values, "value").where(
         (F.col("n_both") >= MIN_SHARE * F.col("n_docs")) & (bits >= MIN_BITS)

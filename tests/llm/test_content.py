@@ -52,6 +52,16 @@ def test_revealing_terms_are_found_and_generalised_anywhere_in_a_text(spark):
     assert rows[4] == f"{prose(20, 50)} [TERM] {prose(20, 51)}" and rows[5] == prose(30, 200)
 
 
+def test_signatures_count_by_document_and_copies_once(spark):
+    # The addresses and names are made up.
+    signed = [f"{prose(40, i)} Yours sincerely, Jonas Grumblefoot ann@example.org" for i in range(5)]
+    copied = [f"{prose(40, 70)} Snorkelwhip bob@example.org"] * 5
+    docs = table(spark, [*signed, *copied] + [prose(30, 200 + i) for i in range(150)])
+    rows = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert all("Grumblefoot" not in rows[i] for i in range(5))
+    assert all(rows[i] == f"{prose(40, 70)} Snorkelwhip [EMAIL]" for i in range(5, 10))
+
+
 def test_toxic_words_are_learned_and_found(spark):
     # "zorgle" and "blarf" stand in for insults.
     bad = lambda i: f"{prose(40, i)} zorgle blarf you {prose(40, 5000 + i)}"
