@@ -192,7 +192,7 @@ def count_pairs(docs: DataFrame, copies: Copies, values: np.ndarray, holders: np
             shares = copies.shares(hashes).tolist()
             for i in np.flatnonzero(_among(hashes, holders)):
                 spans = personal_spans(texts[i])
-                terms = keys.of(texts[i])
+                terms = keys.of(without_values(texts[i], spans))
                 for value in wanted & value_keys(texts[i], spans):
                     sums.add(zip(repeat(value), terms), shares[i])
                     if len(sums) > HELD_SUMS:
@@ -218,7 +218,7 @@ def count_terms(docs: DataFrame, copies: Copies, terms: DataFrame) -> DataFrame:
         bits = np.unpackbits(packed).tobytes()
         for part, texts in text_slices(batches):
             for text, share in zip(texts, copies.shares(part.column("copy").to_numpy()).tolist()):
-                terms = keys.of(text)
+                terms = keys.of(without_values(text, personal_spans(text)))
                 sums.add([term for term in terms if bits[term % FILTER_BITS]], share)
                 if len(sums) > HELD_SUMS:
                     yield sums.taken(["term"])

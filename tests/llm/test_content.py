@@ -62,6 +62,15 @@ def test_signatures_count_by_document_and_copies_once(spark):
     assert all(rows[i] == f"{prose(40, 70)} Snorkelwhip [EMAIL]" for i in range(5, 10))
 
 
+def test_long_terms_and_terms_joined_to_a_value_are_generalised(spark):
+    # The address, nickname and profile link are made up.
+    link = "https://example.org/" + "profile/" * 12 + "ann"
+    texts = [f"{prose(40, i)} {link} grumblefoot,ann@example.org" for i in range(5)]
+    docs = table(spark, texts + [prose(30, 200 + i) for i in range(150)])
+    rows = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert all(rows[i].endswith(" [TERM] [TERM][EMAIL]") for i in range(5))
+
+
 def test_toxic_words_are_learned_and_found(spark):
     # "zorgle" and "blarf" stand in for insults.
     bad = lambda i: f"{prose(40, i)} zorgle blarf you {prose(40, 5000 + i)}"
