@@ -13,7 +13,8 @@ its own, built only from the phrases that it may have to give up:
    recurs is read from its first document, joined with its neighbours into a
    passage, and sent to the blocks where it recurs.
 3. There the passages are compiled into automata, and all documents of the block
-   run through them. They find every occurrence, word by word.
+   run through them, which finds every occurrence. Only equal words count, so
+   hashes never remove anything by themselves.
 
 Each step's rows grow with the text. A phrase that many documents share travels
 once for each block, not for each document.
@@ -21,10 +22,12 @@ once for each block, not for each document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from ahocorasick import STORE_INTS, Automaton
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,28 +36,25 @@ from stellate.llm.corpus import read_documents
 PHRASE_WORDS = 13
 # A phrase's anchor is the smallest hash of its runs of this many words.
 ANCHOR_WORDS = 6
+# Every phrase holds at least one whole tile of its passage.
+TILE_WORDS = (PHRASE_WORDS + 1) // 2
+# A tile with more places than this in the passages stands for itself no longer;
+# the phrases around it are searched for instead.
+TILE_PLACES = 20
 BLOCK_CHARS = 8 << 20
-# Phrases in one automaton, which takes about 2 KB for each.
+# Tiles and phrases in one automaton, which takes 1 to 2 KB for each.
 AUTOMATON_PHRASES = 100_000
-REMEMBERED_WORDS = 500_000
 LETTERS = 256
-# Odd factors that tell the places in a run of words apart.
-FACTORS = np.random.default_rng(13).integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-
-class WordHashes(dict):
-    """64-bit hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh64_intdigest
 
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxh64_intdigest(word)
-        return value
-
-
-_hashes = WordHashes()
+_random = np.random.default_rng(13)
+# Odd factors that tell the places in a run of words apart.
+FACTORS = _random.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# The same for the bytes of a word, over and over for very long words.
+BYTE_FACTORS = _random.integers(0, 1 << 63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_VALUES = _random.integers(0, 1 << 63, 256, dtype=np.uint64)
+WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_VALUES[WHITE_SPACE] = 0
+HASHED_BYTES = 1 << 20
 
 
 class Block:
@@ -67,16 +67,44 @@ class Block:
         ids = docs.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
         self.order = np.argsort(ids, kind="stable")
         self.ids = ids[self.order]
-        self.texts = docs.column("text").take(pa.array(self.order))
+        texts = docs.column("text").fill_null("").cast(pa.large_binary()).take(pa.array(self.order))
+        texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+        texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
+        _, offsets, data = texts.buffers()
+        self.borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        self.bytes = np.frombuffer(data, np.uint8)[: self.borders[-1]] if data else np.zeros(0, np.uint8)
 
     def words(self) -> Iterator[list[bytes]]:
-        for text in self.texts:
-            yield (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-
-    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
-        """All word hashes, and the number of words in each document."""
-        parts = [np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)) for words in self.words()]
-        return np.concatenate([*parts, np.zeros(0, np.uint64)]), np.array([len(p) for p in parts], dtype=np.int64)
+        """The words of each document."""
+        for start, end in zip(self.borders[:-1].tolist(), self.borders[1:].tolist()):
+            yield self.bytes[start:end].tobytes().split()
+
+    def find_words(self) -> None:
+        """Sets where words start and end, and how many each document has."""
+        solid = ~WHITE_SPACE[self.bytes]
+        inner = self.borders[(self.borders > 0) & (self.borders < len(solid))]
+        first, last = solid.copy(), solid.copy()
+        first[1:] &= ~solid[:-1]
+        first[inner] = solid[inner]
+        last[:-1] &= ~solid[1:]
+        last[inner - 1] = solid[inner - 1]
+        self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.lengths = np.diff(np.searchsorted(self.starts, self.borders))
+
+    def hashed(self) -> np.ndarray:
+        """A 64-bit hash of every word."""
+        self.find_words()
+        hashes = np.zeros(len(self.starts), dtype=np.uint64)
+        at = 0
+        while at < len(self.starts):
+            to = max(at + 1, int(np.searchsorted(self.starts, self.starts[at] + HASHED_BYTES)))
+            begin, end = self.starts[at], self.ends[to - 1]
+            starts = self.starts[at:to] - begin
+            within = np.arange(end - begin) - np.repeat(starts, np.diff(np.append(starts, end - begin)))
+            values = BYTE_VALUES[self.bytes[begin:end]] * BYTE_FACTORS[within % len(BYTE_FACTORS)]
+            hashes[at:to] = np.add.reduceat(values, starts)
+            at = to
+        return hashes ^ (hashes >> np.uint64(31))
 
 
 def runs_hashed(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -122,8 +150,8 @@ def _block_number(key: tuple) -> int:
 def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
     """The anchors of a block, and whether several of its documents hold them."""
     block = Block(docs)
-    hashes, lengths = block.hashed()
-    places, holders = phrase_places(lengths)
+    hashes = block.hashed()
+    places, holders = phrase_places(block.lengths)
     anchors = anchors_of(hashes, places)
     # Neighbouring phrases mostly share their anchor.
     new = np.append(True, (anchors[1:] != anchors[:-1]) | (holders[1:] != holders[:-1]))[: len(anchors)]
@@ -133,19 +161,19 @@ def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
 
 
 def _phrases(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
-    """The phrases of a block whose anchors recur, each with its first and last doc_id there."""
+    """The phrases of a block whose anchors recur, with their smallest doc_id there, and whether others follow."""
     keys, low, high = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     if len(shared) and len(docs):
         block = Block(docs)
-        hashes, lengths = block.hashed()
-        places, holders = phrase_places(lengths)
+        hashes = block.hashed()
+        places, holders = phrase_places(block.lengths)
         anchors = anchors_of(hashes, places)
         starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])[: len(anchors)])
         recurs = np.isin(anchors[starts], shared.column("key").to_numpy().view(np.uint64))
         recurs = np.repeat(recurs, np.diff(np.append(starts, len(anchors))))
         keys, low, high = _spans(runs_hashed(hashes, PHRASE_WORDS)[places[recurs]], block.ids[holders[recurs]])
     number = np.full(len(keys), _block_number(key), dtype=np.int32)
-    return pa.table({"key": keys.view(np.int64), "block": number, "low": low, "high": high})
+    return pa.table({"key": keys.view(np.int64), "block": number, "low": low, "several": low < high})
 
 
 def _passages(key: tuple, docs: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -153,8 +181,8 @@ def _passages(key: tuple, docs: pa.Table, repeats: pa.Table) -> pa.Table:
     rows: dict[str, list] = {"block": [], "first": [], "passage": []}
     if len(repeats) and len(docs):
         block = Block(docs)
-        hashes, lengths = block.hashed()
-        places, holders = phrase_places(lengths)
+        hashes = block.hashed()
+        places, holders = phrase_places(block.lengths)
         phrases = runs_hashed(hashes, PHRASE_WORDS)[places]
         order = np.argsort(phrases, kind="stable")
         wanted = repeats.column("key").to_numpy().view(np.uint64)
@@ -165,45 +193,71 @@ def _passages(key: tuple, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         at, blocks = at[sorting], blocks[sorting]
         starts = np.flatnonzero(np.append(True, (np.diff(places[at]) != 1) | (np.diff(blocks) != 0)))
         ends = np.append(starts[1:], len(at)) - 1
-        words = [word for text in block.words() for word in text]
+        text = block.bytes.tobytes()
         for start, end in zip(starts.tolist(), ends.tolist()):
             rows["block"].append(blocks[start])
             rows["first"].append(block.ids[holders[at[start]]])
-            rows["passage"].append(b" ".join(words[places[at[start]] : places[at[end]] + PHRASE_WORDS]))
+            rows["passage"].append(text[block.starts[places[at[start]]] : block.ends[places[at[end]] + PHRASE_WORDS - 1]])
     kinds = {"block": pa.int32(), "first": pa.int64(), "passage": pa.binary()}
     return pa.table({name: pa.array(values, kinds[name]) for name, values in rows.items()})
 
 
-class PhraseAutomata:
-    """Finds the phrases of passages in texts, with each one's first doc_id.
+def _longest(limit: int, agree: Callable[[int], bool]) -> int:
+    """The largest length up to ``limit`` that agrees, if all shorter ones do."""
+    low, high = 0, limit
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if agree(middle) else (low, middle - 1)
+    return low
+
+
+class PassageAutomata:
+    """Finds every phrase of the given passages in texts, with each passage's first doc_id.
+
+    The automata look for tiles: a passage is cut every ``TILE_WORDS`` words, so
+    each of its phrases holds a whole tile. From a tile that is found, text and
+    passage are compared both ways. Tiles with many places would lead to many
+    such comparisons; the phrases around them go into the automata themselves.
 
     Words are written in letters of two kinds, one for a word's first letter and
-    one for the others, so that a match always starts at a word. The phrases are
-    spread over automata of limited size.
+    one for the others, so that a match always starts at a word.
     """
 
     def __init__(self, passages: list[bytes], firsts: list[int]):
-        from ahocorasick import STORE_INTS, Automaton
-
         split = [passage.split() for passage in passages]
-        vocabulary = {word: i for i, word in enumerate(dict.fromkeys(word for words in split for word in words))}
+        vocabulary = dict.fromkeys(word for words in split for word in words)
         self.letters = 1
         while LETTERS**self.letters < len(vocabulary):
             self.letters += 1
-        self.codes = Codes({word: self._code(i) for word, i in vocabulary.items()})
+        self.codes = Codes({word: self._code(i) for i, word in enumerate(vocabulary)})
         self.codes.other = "\0" * self.letters
-        self.firsts, self.automata, held = np.array(firsts, dtype=np.int64), [], AUTOMATON_PHRASES
-        for number, words in enumerate(split):
-            text = self.codes.written(words)
-            for at in range(len(words) - PHRASE_WORDS + 1):
-                if held == AUTOMATON_PHRASES:
-                    self.automata.append(Automaton(STORE_INTS))
-                    held = 0
-                self.automata[-1].add_word(text[at * self.letters : (at + PHRASE_WORDS) * self.letters], number)
-                held += 1
+        self.firsts, self.passages = firsts, [self.codes.written(words) for words in split]
+
+        tiles = defaultdict(list)
+        size = TILE_WORDS * self.letters
+        for number, text in enumerate(self.passages):
+            for at in range(0, len(text) - size + 1, size):
+                tiles[text[at : at + size]].append((number, at))
+        # What is searched for, with its places in the passages.
+        self.places = []
+        self.automata: list[Automaton] = []
+        for tile, places in tiles.items():
+            if len(places) <= TILE_PLACES:
+                self._add(tile, places)
+                continue
+            for number, at in places:
+                text, phrase = self.passages[number], PHRASE_WORDS * self.letters
+                for start in range(max(0, at + size - phrase), min(at, len(text) - phrase) + 1, self.letters):
+                    self._add(text[start : start + phrase], [(number, start)])
         for automaton in self.automata:
             automaton.make_automaton()
 
+    def _add(self, text: str, places: list[tuple[int, int]]) -> None:
+        if len(self.places) % AUTOMATON_PHRASES == 0:
+            self.automata.append(Automaton(STORE_INTS))
+        self.automata[-1].add_word(text, len(self.places))
+        self.places.append((len(text), places))
+
     def _code(self, number: int) -> str:
         letters = []
         for i in range(self.letters):
@@ -211,16 +265,42 @@ class PhraseAutomata:
             letters.append(chr(1 + rest + LETTERS * (i > 0)))
         return "".join(letters)
 
-    def repeated(self, words: list[bytes], doc_id: int) -> np.ndarray:
-        """For each word, whether a phrase covers it that a smaller doc_id holds."""
-        text, change = self.codes.written(words), np.zeros(len(words) + 1, dtype=np.int64)
+    def repeated(self, words: list[bytes], doc_id: int) -> np.ndarray | None:
+        """For each word, whether a phrase covers it that a smaller doc_id holds; None if there is none."""
+        text, runs = self.codes.written(words), []
         for automaton in self.automata:
-            found = np.array(list(automaton.iter(text)), dtype=np.int64).reshape(-1, 2)
-            ends = (found[self.firsts[found[:, 1]] < doc_id, 0] + 1) // self.letters
-            np.add.at(change, ends - PHRASE_WORDS, 1)
-            np.add.at(change, ends, -1)
+            # How far the text has been compared, by passage and shift.
+            reached: dict[tuple[int, int], int] = {}
+            for end, found in automaton.iter(text):
+                size, places = self.places[found]
+                start = end + 1 - size
+                for number, at in places:
+                    shift = start - at
+                    if self.firsts[number] < doc_id and reached.get((number, shift), 0) <= start:
+                        run = self._extended(text, start, self.passages[number], at, size)
+                        reached[number, shift] = run[1]
+                        if run[1] - run[0] >= PHRASE_WORDS * self.letters:
+                            runs.append(run)
+        if not runs:
+            return None
+        change = np.zeros(len(words) + 1, dtype=np.int64)
+        bounds = np.array(runs) // self.letters
+        np.add.at(change, bounds[:, 0], 1)
+        np.add.at(change, bounds[:, 1], -1)
         return change.cumsum()[:-1] > 0
 
+    def _extended(self, text: str, start: int, passage: str, at: int, size: int) -> tuple[int, int]:
+        """The longest run of whole words around ``start`` on which text and passage agree."""
+        if start >= at and text.startswith(passage, start - at):
+            return start - at, start - at + len(passage)
+        letters, end, to = self.letters, start + size, at + size
+        before = _longest(min(start, at) // letters, lambda n: text[start - n * letters : start] == passage[at - n * letters : at])
+        after = _longest(
+            min(len(text) - end, len(passage) - to) // letters,
+            lambda n: text[end : end + n * letters] == passage[to : to + n * letters],
+        )
+        return start - before * letters, end + after * letters
+
 
 class Codes(dict):
     """Words in letters; all words of no phrase are written alike."""
@@ -236,16 +316,17 @@ class Codes(dict):
 
 def _without_repeats(key: tuple, docs: pa.Table, passages: pa.Table) -> pa.Table:
     block = Block(docs)
-    automata = PhraseAutomata(passages.column("passage").to_pylist(), passages.column("first").to_pylist()) if len(passages) else None
+    automata = PassageAutomata(passages.column("passage").to_pylist(), passages.column("first").to_pylist())
     texts, counts, removed = [], [], []
     for doc_id, words in zip(block.ids.tolist(), block.words()):
-        gone = automata.repeated(words, doc_id) if automata and len(words) >= PHRASE_WORDS else np.zeros(0, bool)
+        gone = automata.repeated(words, doc_id) if len(words) >= PHRASE_WORDS else None
         counts.append(len(words))
-        removed.append(int(gone.sum()))
-        kept = [word for word, drop in zip(words, gone.tolist()) if not drop] if removed[-1] else words
-        texts.append(b" ".join(kept).decode("utf-8", "surrogatepass"))
-    ids = docs.column("doc_id").take(pa.array(block.order)).combine_chunks()
-    return pa.table({"doc_id": ids, "text": pa.array(texts, pa.string()), "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
+        removed.append(0 if gone is None else int(gone.sum()))
+        kept = words if gone is None else [word for word, drop in zip(words, gone.tolist()) if not drop]
+        texts.append(b" ".join(kept))
+    ids = docs.column("doc_id").take(pa.array(block.order))
+    texts = pa.array(texts, pa.binary()).cast(pa.string())
+    return pa.table({"doc_id": ids, "text": texts, "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
 
 def remove_repeated_phrases(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -263,9 +344,9 @@ def remove_repeated_phrases(docs: DataFrame, block_chars: int = BLOCK_CHARS) ->
 
     anchors = blocks.applyInArrow(_anchors, "key long, block int, several boolean")
     shared = anchors.withColumn("blocks", F.count("*").over(same)).where("blocks > 1 or several").select("key", "block")
-    phrases = blocks.cogroup(shared.groupBy("block")).applyInArrow(_phrases, "key long, block int, low long, high long")
+    phrases = blocks.cogroup(shared.groupBy("block")).applyInArrow(_phrases, "key long, block int, low long, several boolean")
     first = F.min(F.struct("low", "block")).over(same)
-    repeats = phrases.withColumn("first", first).where("high > first.low").select("key", "block", F.col("first.block").alias("source"))
+    repeats = phrases.withColumn("first", first).where("low > first.low or several").select("key", "block", F.col("first.block").alias("source"))
     passages = blocks.cogroup(repeats.groupBy("source")).applyInArrow(_passages, "block int, first long, passage binary")
     return blocks.cogroup(passages.groupBy("block")).applyInArrow(
         _without_repeats, "doc_id long, text string, n_words long, n_removed long"

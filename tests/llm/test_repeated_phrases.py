@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from stellate.llm import repeated_phrases as rp
@@ -33,22 +34,38 @@ def shared_texts() -> list:
 
 
 @pytest.mark.parametrize("block_chars", [1 << 20, 2000])
-def test_equals_a_comparison_of_all_phrases(spark, monkeypatch, block_chars):
+def test_equals_a_comparison_of_all_phrases(spark, block_chars):
     texts = shared_texts()
     rows = rp.remove_repeated_phrases(table(spark, texts), block_chars).collect()
     assert len(rows) == len(texts)
     assert {r["doc_id"]: (r["text"], r["n_words"], r["n_removed"]) for r in rows} == plain(dict(enumerate(texts)))
 
 
-def test_automata_share_many_phrases_and_words(monkeypatch):
-    monkeypatch.setattr(rp, "AUTOMATON_PHRASES", 10)
+@pytest.mark.parametrize("places", [20, 0])
+def test_automata_share_many_phrases_and_words(monkeypatch, places):
+    monkeypatch.setattr(rp, "TILE_PLACES", places)
+    monkeypatch.setattr(rp, "AUTOMATON_PHRASES", 3)
     monkeypatch.setattr(rp, "LETTERS", 7)
     passage = [f"w{i}".encode() for i in range(60)]
-    automata = rp.PhraseAutomata([b" ".join(passage)], [3])
-    assert len(automata.automata) == 5 and automata.letters == 3
+    automata = rp.PassageAutomata([b" ".join(passage)], [3])
+    assert len(automata.automata) >= 3 and automata.letters == 3
     text = [b"x", *passage[7:25], b"y", *passage[40:52]]
     assert automata.repeated(text, 4).tolist() == [False] + [True] * 18 + [False] * 13
-    assert not automata.repeated(text, 3).any()
+    assert automata.repeated(text, 3) is None
+    for start in range(48):
+        found = automata.repeated([*passage[start : start + 13], b"x"], 4)
+        assert found.tolist() == [True] * 13 + [False]
+        assert automata.repeated([*passage[start : start + 12], b"x"], 4) is None
+
+
+def test_word_hashes_tell_words_apart():
+    texts = ["ab ba  a\tb", "", None, "ab", "x" * 70_000 + " y", "ab"]
+    block = rp.Block(pa.table({"doc_id": pa.array([3, 1, 2, 5, 4, None], pa.int64()), "text": texts}))
+    words = [word for text in block.words() for word in text]
+    hashes = block.hashed().tolist()
+    assert [w[:2] for w in words] == [b"ab", b"ab", b"ba", b"a", b"b", b"xx", b"y", b"ab"]
+    assert len(set(hashes)) == len(set(words)) and block.lengths.tolist() == [1, 0, 0, 4, 2, 1]
+    assert all((a == b) == (x == y) for a, x in zip(words, hashes) for b, y in zip(words, hashes))
 
 
 def test_odd_rows_and_empty_tables(spark):
