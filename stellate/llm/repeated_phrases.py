@@ -41,7 +41,7 @@ TILE_WORDS = (PHRASE_WORDS + 1) // 2
 # A tile with more places than this in the passages stands for itself no longer;
 # the phrases around it are searched for instead.
 TILE_PLACES = 20
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 12 << 20
 # Tiles and phrases in one automaton, which takes 1 to 2 KB for each.
 AUTOMATON_PHRASES = 100_000
 LETTERS = 256
