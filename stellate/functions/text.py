@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 from stellate.functions.numeric import floor_div
 
 
+# All characters that Unicode counts as white space.
+WHITE_SPACE = "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 @F.pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     # Spark has no Unicode normalization function; this is a vectorised helper
@@ -20,9 +24,9 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def city_key(city: Column | str) -> Column:
-    """NFC-normalised, trimmed and lower-cased city text."""
+    """NFC-normalised and lower-cased city text without outer white space."""
     c = F.col(city) if isinstance(city, str) else city
-    return F.lower(F.trim(_nfc(c)))
+    return F.lower(F.btrim(_nfc(c), F.lit(WHITE_SPACE)))
 
 
 def display_pct(fraction: Column | str) -> Column:

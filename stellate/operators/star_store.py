@@ -108,7 +108,7 @@ def write_counted(df: DataFrame, path: str, name: str, mode: str = "overwrite",
     return int(obs.get["rows"])
 
 
-def _new_load_id() -> str:
+def new_load_id() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
@@ -141,7 +141,7 @@ def build_star(reports: DataFrame, target: str) -> StarLoad:
     before anything is published.
     """
     spark = reports.sparkSession
-    load_id = _new_load_id()
+    load_id = new_load_id()
     folder = f"{target}/loads/{load_id}"
 
     members_path = scratch_path(spark, "star_members")

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import cube_queries, feed_checks, ingest, reports, star_jobs
+from stellate.plans import closures, cube_queries, feed_checks, ingest, reports, star_jobs, star_repair
 from tests.conftest import duckdb_rows, rows_of, same_rows
 
 # (module, query function, reference statement, result order is part of the answer)
@@ -81,6 +81,9 @@ CASES = [
     (star_jobs, "fact_layout_rewrite", "FACT_LAYOUT_REWRITE_SQL", False),
     (star_jobs, "publish_star_jdbc", "PUBLISH_STAR_JDBC_SQL", False),
     (star_jobs, "full_refresh_run", "FULL_REFRESH_RUN_SQL", False),
+    (star_repair, "unify_city_spellings", "UNIFY_CITY_SPELLINGS_SQL", False),
+    (star_repair, "repair_stored_star", "REPAIR_STORED_STAR_SQL", False),
+    (closures, "peak_open_closures", "PEAK_OPEN_CLOSURES_SQL", False),
     (star_jobs, "merge_report_corrections", "MERGE_REPORT_CORRECTIONS_SQL", False),
 ]
 
