@@ -34,7 +34,7 @@ def bucket_of(keys: str | list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in cols]), F.lit(buckets)).cast("int")
 
 
-def _read_state(spark: SparkSession, table_path: str) -> dict | None:
+def read_state(spark: SparkSession, table_path: str) -> dict | None:
     """The newest state record: its number, the schema, the bucket count and the buckets of each valid version."""
     records = f"{table_path}/states"
     if not path_exists(spark, records):
@@ -46,7 +46,7 @@ def _read_state(spark: SparkSession, table_path: str) -> dict | None:
     return json.loads(states.where(F.col("state") == newest).first()["value"]) | {"state": newest}
 
 
-def _publish(spark: SparkSession, table_path: str, number: int, state: dict) -> None:
+def publish_state(spark: SparkSession, table_path: str, number: int, state: dict) -> None:
     """Make ``state`` the table's newest; it holds at most one entry for each bucket."""
     record = spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1)
     record.write.mode("append").text(f"{table_path}/states/state={number}")
@@ -69,7 +69,7 @@ def _stored_rows(spark: SparkSession, table_path: str, state: dict, buckets: set
 
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
     """The current rows of a table kept by :func:`upsert`."""
-    state = _read_state(spark, table_path)
+    state = read_state(spark, table_path)
     if state is None:
         raise FileNotFoundError(f"no upsert into {table_path} was finished")
     return _stored_rows(spark, table_path, state).drop("bucket")
@@ -102,7 +102,7 @@ def upsert(
     ``unique_updates`` declares that ``updates`` holds one row per key; the
     first write of a table then skips the combine (and its sort).
     """
-    state = _read_state(spark, table_path)
+    state = read_state(spark, table_path)
     if state is not None:
         buckets = state["buckets"]
     new = updates.withColumn("bucket", bucket_of(bucket_key or key, buckets))
@@ -132,7 +132,7 @@ def upsert(
     versions = {v: [b for b in held if b not in touched] for v, held in (state["versions"] if state else {}).items()}
     versions = {v: held for v, held in versions.items() if held} | {version: sorted(touched)}
     number = state["state"] + 1 if state else 0
-    _publish(spark, table_path, number, {"schema": schema.jsonValue(), "buckets": buckets, "versions": versions})
+    publish_state(spark, table_path, number, {"schema": schema.jsonValue(), "buckets": buckets, "versions": versions})
 
 
 def latest_per_key(rows: DataFrame, key: str | list[str], order: list[F.Column]) -> DataFrame:

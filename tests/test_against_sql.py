@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import closures, cube_queries, feed_checks, ingest, reports, star_jobs, star_repair
+from stellate.plans import closures, cube_queries, feed_checks, ingest, reports, star_jobs, star_repair, version_history
 from tests.conftest import duckdb_rows, rows_of, same_rows
 
 # (module, query function, reference statement, result order is part of the answer)
@@ -84,6 +84,7 @@ CASES = [
     (star_repair, "unify_city_spellings", "UNIFY_CITY_SPELLINGS_SQL", False),
     (star_repair, "repair_stored_star", "REPAIR_STORED_STAR_SQL", False),
     (closures, "peak_open_closures", "PEAK_OPEN_CLOSURES_SQL", False),
+    (version_history, "report_version_history", "REPORT_VERSION_HISTORY_SQL", False),
     (star_jobs, "merge_report_corrections", "MERGE_REPORT_CORRECTIONS_SQL", False),
 ]
 
