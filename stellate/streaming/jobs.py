@@ -10,6 +10,8 @@ Exactly once, by construction:
 * The running aggregates read the deduplicated raw table as a stream, keep
   one state entry per output key, and upsert absolute totals, so a replay
   rewrites the same values.
+* Current reports are appended batch by batch, reduced to what counts; the table
+  knows its last valid batch and skips a replayed one.
 * Landed CSV files go through the Parquet file sink, whose commit log makes
   each micro-batch visible exactly once.
 """
@@ -24,9 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stellate.functions.calendar import calendar_day, hour_start
 from stellate.functions.numeric import half_up_pct
-from stellate.operators.merge import DEFAULT_BUCKETS, read_upserted, replace_by_key, upsert
+from stellate.operators.batch_log import FOLD_AFTER, BatchLog
+from stellate.operators.dedup import current_reports
+from stellate.operators.merge import read_upserted, replace_by_key, upsert
 from stellate.plans.feed_checks import is_late
-from stellate.plans.star_jobs import upsert_current_reports
+from stellate.plans.star_jobs import CURRENT_COLUMNS, latest_delivery_per_accident
 from stellate.schema import REPORT_SCHEMA
 from stellate.session import path_exists
 from stellate.sources.feed_csv import JUDGED_COLUMNS, judge_lines
@@ -41,7 +45,7 @@ from stellate.streaming.sources import (
 REPORT_COLUMNS = [f.name for f in REPORT_SCHEMA.fields]
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_stream(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -90,7 +94,7 @@ def ingest_reports(
 ) -> StreamingQuery:
     """Ingest landed deliveries into ``table``, one row per ``source_seq``."""
     stream = report_stream(spark, landing, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(append_new_deliveries(table)), checkpoint, available_now)
+    return run_stream(stream.writeStream.foreachBatch(append_new_deliveries(table)), checkpoint, available_now)
 
 
 def read_raw_table(spark: SparkSession, table: str) -> DataFrame:
@@ -111,7 +115,7 @@ def ingest_feed_files(
     """
     judged = judge_lines(feed_file_stream(spark, landing, max_files_per_trigger)).select(*JUDGED_COLUMNS)
     writer = judged.writeStream.format("parquet").partitionBy("status").option("path", table)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 # --------------------------------------------------------------------------
@@ -126,15 +130,34 @@ def upsert_current_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    fold_after: int = FOLD_AFTER,
 ) -> StreamingQuery:
-    """Upsert each micro-batch of landed deliveries into the current-reports table."""
+    """Add each micro-batch of landed deliveries to the current-reports table.
+
+    A micro-batch costs what it holds: it is reduced to each accident's latest
+    delivery and appended. Every ``fold_after`` batches, the table is reduced to
+    one row per accident. A table belongs to one checkpoint.
+    """
     stream = report_stream(spark, landing, max_files_per_trigger)
+    log = current_log(spark, table, fold_after)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_current_reports(batch.sparkSession, table, batch, buckets)
+        pairs = batch.select("accident_id", "source_seq").distinct()
+        log.append(batch_id, current=latest_delivery_per_accident(batch), seen=pairs)
+
+    return run_stream(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+
+
+def current_log(spark: SparkSession, table: str, fold_after: int = FOLD_AFTER) -> BatchLog:
+    """Each accident's current delivery, and every (accident_id, source_seq) seen."""
+    return BatchLog(spark, table, {"current": current_reports, "seen": DataFrame.distinct}, fold_after)
+
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
+def read_current_stream(spark: SparkSession, table: str) -> DataFrame:
+    """The current report of each accident with its number of distinct deliveries."""
+    log = current_log(spark, table)
+    versions = log.read("seen").groupBy("accident_id").agg(F.count(F.lit(1)).alias("version_count"))
+    return log.read("current").join(versions, "accident_id").select(*CURRENT_COLUMNS, "version_count")
 
 
 # --------------------------------------------------------------------------
@@ -154,7 +177,7 @@ def _totals(
         upsert(batch.sparkSession, table, batch, keys, replace_by_key(keys))
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(write)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
 
 
 def hourly_counts_stream(spark: SparkSession, raw_table: str, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -221,4 +244,4 @@ def watermarked_hourly_counts_stream(
         .select("city", "hour_start", "report_count")
     )
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", table)
-    return _run(writer, checkpoint, available_now)
+    return run_stream(writer, checkpoint, available_now)
