@@ -6,7 +6,19 @@ from __future__ import annotations
 
 import pytest
 
-from stellate.plans import closures, cube_queries, feed_checks, ingest, reports, star_jobs, star_repair, version_history
+from stellate.plans import (
+    closures,
+    cube_aggregates,
+    cube_queries,
+    fact_lookup,
+    feed_checks,
+    ingest,
+    report_delays,
+    reports,
+    star_jobs,
+    star_repair,
+    version_history,
+)
 from tests.conftest import duckdb_rows, rows_of, same_rows
 
 # (module, query function, reference statement, result order is part of the answer)
@@ -85,6 +97,10 @@ CASES = [
     (star_repair, "repair_stored_star", "REPAIR_STORED_STAR_SQL", False),
     (closures, "peak_open_closures", "PEAK_OPEN_CLOSURES_SQL", False),
     (version_history, "report_version_history", "REPORT_VERSION_HISTORY_SQL", False),
+    (report_delays, "report_delay_percentiles", "REPORT_DELAY_PERCENTILES_SQL", False),
+    (cube_aggregates, "cube_answers_from_aggregates", "CUBE_ANSWERS_SQL", False),
+    (cube_aggregates, "cube_unusual_pairs", "CUBE_UNUSUAL_PAIRS_SQL", False),
+    (fact_lookup, "fact_key_lookup", "FACT_KEY_LOOKUP_SQL", False),
     (star_jobs, "merge_report_corrections", "MERGE_REPORT_CORRECTIONS_SQL", False),
 ]
 
