@@ -1,136 +1,182 @@
-"""Removing passages that repeat earlier text, found by hashes of short runs of lines.
+"""Removing passages that repeat earlier text, by winnowing.
 
-A text is cut into lines, and these further at punctuation. Pieces that are
-still long are cut before long words, then before shorter ones. So the words
-themselves decide where the borders are, and a passage is cut alike wherever it
-was pasted, but for less than ``LONG_LINE`` characters at either end. All pieces
-are called lines here.
+A text is cut into lines: at line feeds, and before every word whose hash is the
+smallest of some window of neighbouring words. Such minima are chosen by the
+words alone, and no window is without one. So a passage is cut alike wherever it
+was pasted, but for less than a window of words at either end.
 
-Every shortest run of lines that is long enough to count is hashed as a whole.
-Runs that occurred before are deleted. The first occurrence stays.
-
-Everything runs on built-in functions. Rows that travel hold hashes and
-positions; texts are moved once, to delete from them.
+Runs of lines that just reach a length are fingerprints. Each one's first place
+in the corpus is found, and all later ones are deleted; runs that overlap or
+touch join, which extends a match both ways as far as the lines agree.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from stellate.llm.corpus import read_documents, staged
+from stellate.llm.blocks import BLOCK_CHARS, Block, in_blocks
+from stellate.llm.corpus import read_documents
 
 # Runs shorter than this, about 20 words, are ordinary repetition and stay.
 MIN_RUN_CHARS = 120
-# A line reaches up to the next text after a line feed or a punctuation mark.
-LINE_BORDER = r"(?<=\n)(?=\S)|(?<=[.!?,;:] )(?=\S)"
-# Longer lines are cut before words of at least so many characters, in turn.
-LONG_LINE = 60
-BORDER_WORDS = (9, 7, 5, 1)
-OUTER_SPACE = " \t\n\r"
-# Runs of up to so many lines are measured without a loop.
-FEW_LINES = 10
-
-
-def _lines(text: str):
-    lines = F.split(F.col(text), LINE_BORDER, -1)
-    for size in BORDER_WORDS:
-        border = rf"(?<=\s)(?=\S{{{size}}})"
-        cut = lambda line: F.when(F.length(line) > LONG_LINE, F.split(line, border, -1)).otherwise(F.array(line))
-        lines = F.flatten(F.transform(lines, cut))
-    return lines
-
-
-def _run_length(i, min_run_chars: int):
-    """How many lines from line ``i`` on make up ``min_run_chars``; null if the text ends before."""
-    chars, found = F.get("n", i), F
-    for count in range(1, FEW_LINES + 1):
-        found = found.when(chars >= min_run_chars, count)
-        chars = chars + F.get("n", i + count)
-    add = lambda run, n: F.when(run["chars"] >= min_run_chars, run).otherwise(
-        F.struct((run["chars"] + n).alias("chars"), (run["count"] + 1).alias("count"))
-    )
-    none = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("count"))
-    enough = lambda run: F.when(run["chars"] >= min_run_chars, run["count"])
-    return found.when(
-        F.get("n", i + FEW_LINES).isNotNull(), F.aggregate(F.slice("n", i + 1, min_run_chars), none, add, enough)
-    )
+WINDOW_WORDS = 9
+# An odd factor and its inverse modulo 2^64, for hashes of runs of words.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
-def line_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """The runs of lines of ``docs(doc_id, version, text)`` that just reach ``min_run_chars``: ``key``, ``pos`` and ``size``.
+def _slid(values: np.ndarray, width: int, better: np.ufunc) -> np.ndarray:
+    """The best of every ``width`` neighbouring values."""
+    reached = 1
+    while reached < width:
+        step = min(reached, width - reached)
+        values = better(values[:-step], values[step:])
+        reached += step
+    return values
 
-    Any longer run is covered by those within it: one starts at each line, and
-    one ends at each line, as far as there is room.
-    """
-    hashed = docs.select("doc_id", "version", _lines("text").alias("lines")).select(
-        "doc_id",
-        "version",
-        F.transform("lines", lambda line: F.xxhash64(F.btrim(line, F.lit(OUTER_SPACE)))).alias("h"),
-        F.transform("lines", F.length).alias("n"),
-    )
-    places = F.sequence(F.lit(0), F.size("h") - 1)
-    measured = hashed.withColumn("sizes", F.transform(places, lambda i: _run_length(i, min_run_chars)))
-    run = lambda i, size: F.struct(
-        F.xxhash64(F.slice("h", i + 1, size)).alias("key"), i.alias("pos"), size.alias("size")
-    )
-    # Where the next line's run ends more than one line later, longer runs from this line fill the gap.
-    longest = lambda i: F.greatest(F.get("sizes", i), F.coalesce(F.get("sizes", i + 1), F.size("h") - i))
-    runs = F.transform(
-        F.filter(places, lambda i: F.get("sizes", i).isNotNull()),
-        lambda i: F.transform(F.sequence(F.get("sizes", i), longest(i)), lambda size: run(i, size)),
-    )
-    return measured.select("doc_id", "version", F.explode(F.flatten(runs)).alias("run")).select("doc_id", "version", "run.*")
-
-
-def repeated_runs(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """doc_id, version and ``runs``: the line ranges of each text that repeat earlier text."""
-    rows = line_runs(docs, min_run_chars)
-    place = F.struct("doc_id", "version", "pos")
-    firsts = rows.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
-    # A run that overlaps its own first occurrence is still part of it.
-    same_text = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
-    later = rows.join(staged(firsts.drop("times"), "first-runs"), "key").where(
-        ~(same_text & (F.col("pos") < F.col("first.pos") + F.col("size")))
-    )
-    order = Window.partitionBy("doc_id", "version").orderBy("pos", "high")
-    reached = F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        later.select("doc_id", "version", "pos", (F.col("pos") + F.col("size") - 1).alias("high"))
-        .withColumn("apart", F.coalesce(F.col("pos") > reached + 1, F.lit(True)).cast("int"))
-        .withColumn("island", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "version", "island")
-        .agg(F.min("pos").alias("low"), F.max("high").alias("high"))
-        .groupBy("doc_id", "version")
-        .agg(F.collect_list(F.struct("low", "high")).alias("runs"))
-    )
+
+def _powers(factor: int, count: int) -> np.ndarray:
+    powers = np.full(count, factor, dtype=np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers)
 
 
-def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS) -> DataFrame:
+class LineRuns:
+    """The fingerprints of a block's documents.
+
+    ``keys`` are hashes of runs; each goes from word ``begins`` up to word
+    ``ends`` of the block, in document ``docs``, and starts at character ``at``
+    of its text and is ``chars`` long.
+    """
+
+    def __init__(self, block: Block, min_run_chars: int):
+        hashes = block.hashed()
+        count, self.block = len(hashes), block
+        bounds = np.append(0, block.lengths.cumsum())
+        # Characters before each word, and before the end of each text.
+        solid = np.append(0, ((block.bytes & 0xC0) != 0x80).cumsum(dtype=np.int64))
+        self.text_chars = solid[block.borders]
+
+        border = np.zeros(count, dtype=bool)
+        smallest = _slid(hashes, WINDOW_WORDS, np.minimum)
+        if len(smallest):
+            # A window over the end of a document chooses nothing.
+            within = np.repeat(bounds[1:], block.lengths)[: len(smallest)]
+            smallest = np.where(np.arange(len(smallest)) + WINDOW_WORDS <= within, smallest, 0)
+            padded = np.pad(smallest, WINDOW_WORDS - 1)
+            border = (_slid(padded, WINDOW_WORDS, np.maximum) == hashes) & (hashes > 0)
+        feeds = np.append(0, (block.bytes == 10).cumsum(dtype=np.int64))[block.starts]
+        border[1:] |= feeds[1:] != feeds[:-1]
+        border[bounds[:-1][block.lengths > 0]] = True
+
+        # The lines of each document, and one more place for its end.
+        docs = np.repeat(np.arange(len(block.lengths)), block.lengths)
+        words = np.flatnonzero(border)
+        held = np.flatnonzero(block.lengths)
+        words, docs = np.append(words, bounds[1:][held]), np.append(docs[words], held)
+        ending = np.append(np.zeros(len(words) - len(held), bool), np.ones(len(held), bool))
+        order = np.lexsort((ending, words, docs))
+        words, docs, ending = words[order], docs[order], ending[order]
+        starts = solid[np.append(block.starts, len(block.bytes))]
+        chars = np.where(ending, self.text_chars[docs + 1], starts[words])
+
+        # Texts are set apart, so that no run reaches into the next one.
+        place = chars + docs * np.int64(min_run_chars + 1)
+        lines = np.arange(len(words))
+        ends = np.searchsorted(place, place + min_run_chars)
+        begins = np.searchsorted(place, place - min_run_chars, side="right") - 1
+        # From each line as far as needed, and back from each line likewise.
+        pairs = np.concatenate([np.stack([lines, ends], 1), np.stack([begins, lines], 1)])
+        pairs = pairs[(pairs[:, 0] >= 0) & (pairs[:, 1] < len(words))]
+        pairs = pairs[docs[pairs[:, 0]] == docs[pairs[:, 1]]]
+        numbers = np.unique(pairs[:, 0] * np.int64(len(words) + 1) + pairs[:, 1])
+        begin, end = np.divmod(numbers, len(words) + 1)
+
+        sums = np.append(np.uint64(0), (hashes * _powers(FACTOR, count)).cumsum(dtype=np.uint64))
+        self.begins, self.ends, self.docs = words[begin], words[end], docs[begin]
+        keys = (sums[self.ends] - sums[self.begins]) * _powers(INVERSE, count + 1)[self.begins]
+        self.keys = (keys ^ (keys >> np.uint64(29))).view(np.int64)
+        self.at = chars[begin] - self.text_chars[self.docs]
+        self.chars = chars[end] - chars[begin]
+
+
+def _fingerprints(min_run_chars: int):
+    def find(key: tuple, docs: pa.Table) -> pa.Table:
+        """Each fingerprint of a block with its first place there, and whether it has others."""
+        runs = LineRuns(Block(docs), min_run_chars)
+        order = np.argsort(runs.keys, kind="stable")
+        keys = runs.keys[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        first, several = order[starts], np.diff(np.append(starts, len(keys))) > 1
+        block = np.full(len(first), key[0].as_py(), dtype=np.int32)
+        doc_ids = runs.block.ids[runs.docs[first]]
+        return pa.table({"key": keys[starts], "block": block, "doc": doc_ids, "at": runs.at[first], "several": several})
+
+    return find
+
+
+def _without_runs(min_run_chars: int):
+    def cut(key: tuple, docs: pa.Table, repeats: pa.Table) -> pa.Table:
+        """The documents of a block without runs that have an earlier place."""
+        texts = docs.column("text")
+        removed = np.zeros(len(docs), dtype=np.int64)
+        if len(docs) and len(repeats):
+            runs = LineRuns(Block(docs), min_run_chars)
+            block = runs.block
+            known = repeats.sort_by("key")
+            keys = known.column("key").to_numpy()
+            found = np.minimum(np.searchsorted(keys, runs.keys), len(keys) - 1)
+            doc_ids, first = block.ids[runs.docs], known.column("doc").to_numpy()[found]
+            # A run that overlaps its own first place is still part of it.
+            later = (doc_ids > first) | ((doc_ids == first) & (runs.at >= known.column("at").to_numpy()[found] + runs.chars))
+            gone = np.flatnonzero((keys[found] == runs.keys) & later)
+            change = np.zeros(len(block.starts) + 1, dtype=np.int64)
+            np.add.at(change, runs.begins[gone], 1)
+            np.add.at(change, runs.ends[gone], -1)
+            covered = change.cumsum()[:-1] > 0
+            texts, bounds = texts.to_pylist(), np.append(0, block.lengths.cumsum())
+            for doc in np.unique(runs.docs[gone]).tolist():
+                low, high = bounds[doc], bounds[doc + 1]
+                # Words change hands where a repeat begins or ends; what stands before a word goes with the word before it.
+                edges = low + np.flatnonzero(np.diff(covered[low:high])) + 1
+                places = [block.borders[doc], *block.starts[edges], block.borders[doc + 1]]
+                if covered[low]:
+                    places.insert(1, block.starts[low])
+                kept = b"".join(block.bytes[a:b].tobytes() for a, b in zip(places[::2], places[1::2]))
+                row, text = int(block.order[doc]), kept.decode("utf-8", "surrogatepass")
+                removed[row] = len(texts[row]) - len(text)
+                texts[row] = text
+            texts = pa.array(texts, pa.string())
+        docs = docs.drop_columns(["block"]).set_column(docs.column_names.index("text"), "text", texts)
+        return docs.append_column("removed_chars", pa.array(removed))
+
+    return cut
+
+
+def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with later repeats cut out of ``text``, and ``removed_chars``.
 
     Earlier means a smaller doc_id (null first), then an earlier place in the
     text. Every row stays, if need be with an empty text; null texts stay null.
-    Rows that agree in doc_id and text count as one document. All other columns
-    pass through; ``removed_chars`` replaces a column of that name.
+    Rows with the same doc_id count as one document. All other columns pass
+    through; ``removed_chars`` and ``block`` replace columns of these names.
     """
-    version = F.hash("text")
-    found = repeated_runs(docs.select("doc_id", version.alias("version"), "text").where("text <> ''"), min_run_chars)
-    found = staged(found, "repeated-runs").select(
-        F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("runs").alias("_runs")
-    )
-    matched = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")) & (version == F.col("_version")), "left")
-    kept = F.filter(
-        _lines("text"), lambda line, i: ~F.exists("_runs", lambda run: i.between(run["low"], run["high"]))
-    )
-    others = [F.col(c) for c in docs.columns if c not in ("text", "removed_chars")]
-    cut = matched.select(
-        *others,
-        F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "")).alias("text"),
-        F.length("text").alias("_length"),
+    others = [c for c in docs.columns if c not in ("text", "removed_chars", "block")]
+    dealt = in_blocks(docs.select(*others, "text"), block_chars)
+    blocks = dealt.groupBy("block")
+    found = blocks.applyInArrow(_fingerprints(min_run_chars), "key long, block int, doc long, at long, several boolean")
+    place = F.struct("doc", "at")
+    repeats = (
+        found.withColumn("first", F.min(place).over(Window.partitionBy("key")))
+        .where((place > F.col("first")) | F.col("several"))
+        .select("key", "block", "first.doc", "first.at")
     )
-    removed = F.coalesce(F.col("_length") - F.length("text"), F.lit(0)).cast("long")
-    return cut.select(*others, "text", removed.alias("removed_chars"))
+    schema = T.StructType([*[f for f in dealt.schema if f.name != "block"], T.StructField("removed_chars", T.LongType())])
+    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(_without_runs(min_run_chars), schema)
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

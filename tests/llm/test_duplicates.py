@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from stellate.llm import line_dedup, simhash
+from stellate.llm.blocks import Block
 from stellate.llm.components import connected_components
 from tests.llm.samples import ODD_TEXTS, clashing, prose, table
 
@@ -93,3 +99,46 @@ def test_line_dedup_keeps_odd_rows_and_short_repeats(spark):
     assert [rows[i] for i in range(len(rows))] == [*ODD_TEXTS, "Thanks.\nBye.", "Thanks.\nBye."]
     assert line_dedup.remove_repeated_lines(table(spark, [])).count() == 0
     assert line_dedup.remove_repeated_lines(clashing(spark, ODD_TEXTS)).count() == len(ODD_TEXTS) + 1
+
+
+def plain_dedup(texts: list, length: int = 120) -> list:
+    """The same rule word by word: lines begin at window minima and after line feeds."""
+    first, runs = {}, []
+    for doc, text in enumerate(texts):
+        text = text or ""
+        words = [(m.start(), m.group().encode()) for m in re.finditer(r"[^ \t-\r]+", text)]
+        hashes = Block(pa.table({"doc_id": [0], "text": [text]})).hashed().tolist()
+        windows = [range(i, i + 9) for i in range(len(words) - 8)]
+        lines = {i for w in windows for i in w if hashes[i] == min(hashes[j] for j in w)} | {0}
+        lines |= {i for i in range(1, len(words)) if "\n" in text[words[i - 1][0] : words[i][0]]}
+        at = lambda i: words[i][0] if i < len(words) else len(text)
+        lines = sorted(lines | {len(words)}) if words else []
+        for a in lines:
+            for b in lines:
+                if at(b) - at(a) >= length:
+                    inner = [c for c in lines if a < c < b]
+                    if not any(at(c) - at(a) >= length for c in inner) or not any(at(b) - at(c) >= length for c in inner):
+                        key = tuple(w for _, w in words[a:b])
+                        first.setdefault(key, (doc, at(a), at(b) - at(a)))
+                        runs.append((doc, at(a), at(b), key))
+    gone = [set() for _ in texts]
+    for doc, a, b, key in sorted(runs, key=lambda r: r[:3]):
+        where, start, size = first[key]
+        if doc > where or a >= start + b - a:
+            gone[doc] |= set(range(a, b))
+    return [text and "".join(c for i, c in enumerate(text) if i not in gone[doc]) for doc, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("block_chars", [1 << 20, 1500])
+def test_line_dedup_equals_a_plain_version(spark, block_chars):
+    rng = random.Random(7)
+    shared = [prose(40, 1), prose(25, 2).replace(".", ""), "naïve 東京 " * 30, "\n".join(prose(50, 3).split()), prose(300, 4)]
+    texts = [*ODD_TEXTS]
+    for i in range(40):
+        texts.append(rng.choice([" ", "\n", "  "]).join([prose(rng.randint(1, 40), 90 + i), rng.choice(shared), prose(rng.randint(1, 9), 400 + i), rng.choice(shared)]))
+    texts += [shared[4], shared[4] + "\n", f" {shared[4]}", "ba " * 200]
+    rows = {r["doc_id"]: r for r in line_dedup.remove_repeated_lines(table(spark, texts), block_chars=block_chars).collect()}
+    expected = plain_dedup(texts)
+    assert [rows[i]["text"] for i in range(len(texts))] == expected
+    assert [rows[i]["removed_chars"] for i in rows] == [len(texts[i] or "") - len(expected[i] or "") for i in rows]
+    assert sum(r["removed_chars"] > 0 for r in rows.values()) > 30

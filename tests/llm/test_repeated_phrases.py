@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stellate.llm import repeated_phrases as rp
+from stellate.llm.blocks import Block
 from tests.llm.samples import ODD_TEXTS, clashing, prose, table
 
 
@@ -60,7 +61,7 @@ def test_automata_share_many_phrases_and_words(monkeypatch, places):
 
 def test_word_hashes_tell_words_apart():
     texts = ["ab ba  a\tb", "", None, "ab", "x" * 70_000 + " y", "ab"]
-    block = rp.Block(pa.table({"doc_id": pa.array([3, 1, 2, 5, 4, None], pa.int64()), "text": texts}))
+    block = Block(pa.table({"doc_id": pa.array([3, 1, 2, 5, 4, None], pa.int64()), "text": texts}))
     words = [word for text in block.words() for word in text]
     hashes = block.hashed().tolist()
     assert [w[:2] for w in words] == [b"ab", b"ab", b"ba", b"a", b"b", b"xx", b"y", b"ab"]
