@@ -81,9 +81,8 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def as_term(word: str) -> str:
-    """A word as it is counted: lower case, without outer punctuation; empty if too short to tell anything."""
-    term = word.strip(".,;:!?\"'()[]{}<>|").lower()
-    return term if len(term) > 2 else ""
+    """A word as it is counted: lower case, without outer punctuation."""
+    return word.strip(".,;:!?\"'()[]{}<>|").lower()
 
 
 def _hash(*parts: str) -> int:

@@ -207,7 +207,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
 
     The document weights are fitted on marginals from taggers that have not
     seen the document: each half of the texts is tagged by the other half's.
-    Without both labels every text gets the same score, the share of toxic ones.
+    Without both labels every text gets the same score, the share of toxic ones;
+    without any labelled text that is zero.
     """
     toxic = np.asarray(toxic, dtype=np.float64)
     features = np.zeros((len(texts), 4))
@@ -219,6 +220,8 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         features[part] = document_features(tagger.tag(evidence, lengths), lengths)
     model = _fit_tagger(texts, toxic)
     model.document = fit_document_weights(features, toxic)
+    if not len(toxic):
+        model.document[0] = -100.0
     return model
 
 
@@ -273,8 +276,10 @@ def held_out_fold() -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below the threshold."""
-    return score_toxicity(docs, model).where(F.col("score") < threshold).select(docs.columns)
+    """The rows of ``docs`` that score below the threshold, with all their own columns."""
+    rows = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    kept = score_toxicity(rows, model).where(F.col("score") < threshold)
+    return kept.select(*[F.col(c if c == "text" else f"others.`{c}`") for c in docs.columns])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -156,3 +158,56 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, tmp_path):
     assert set(range(40)) <= packed and len(packed) <= 43
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_pipeline_leaves_own_columns_and_needs_no_labels(spark, tmp_path):
+    import corpus_pipeline
+
+    columns = "doc_id long, text string, score double, toxic_spans string, removed_chars string, block int, n_chars int"
+    docs = spark.createDataFrame([(i, prose(60, i), 0.25, "mine", "own", 7, -1) for i in range(20)], columns)
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, str(tmp_path)).collect()
+        assert len(rows) == 20, name
+        assert {tuple(r)[2:6] for r in rows} == {(0.25, "mine", "own", 7)}, name
+    docs.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_short_names_are_generalised_too(spark):
+    # The name and the address are made up.
+    texts = [f"{prose(40, i)} 王芳 {prose(5, 60 + i)} wang@example.org" for i in range(5)]
+    docs = table(spark, texts + [prose(30, 200 + i) for i in range(150)])
+    rows = {r["doc_id"]: r["text"] for r in personal_data.remove_personal_data(docs).collect()}
+    assert all("王芳" not in rows[i] and rows[i].startswith(prose(40, i)) for i in range(5))
+
+
+def plain_personal_data(text: str) -> list[tuple[str, int, int]]:
+    """Protected values by the plain patterns: leftmost matches first, failing ones dropped."""
+
+    def luhn(digits: str) -> bool:
+        total = 0
+        for i, d in enumerate(reversed(digits)):
+            n = int(d) * (1 + i % 2)
+            total += n - 9 * (n > 9)
+        return total % 10 == 0
+
+    digits = lambda m: re.sub(r"[^0-9]", "", m[0])
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    ]
+    return [(kind, *m.span()) for kind, pattern, holds in rules for m in re.finditer(pattern, text) if holds(m)]
+
+
+def test_protected_values_equal_the_plain_patterns(spark):
+    # All values are made up; 4111 1111 1111 1111 is a common test number.
+    rng = random.Random(12)
+    pieces = ["a.b@c-d.org", "@", "10.0.0.255", "1.2.3.4.5.6.7.8", "256.1.1.1", "4111 1111 1111 1111", "4111-1111 11111112", "+1 (555) 010-9999",
+              "+49", "0", "7", ".", "-", " ", "é", "😀", "x", "+", "1234567890", "\n"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 14))) for _ in range(1500)] + ODD_TEXTS
+    rows = {r["doc_id"]: r for r in personal_data.protected_spans(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        assert [tuple(s) for s in rows[i]["spans"]] == plain_personal_data(text or ""), text
