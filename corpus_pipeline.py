@@ -34,7 +34,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document, without passages that an earlier text holds already."""
-    return _with_text_length(remove_repeated_lines(docs).select(docs.columns))
+    # Columns of the documents that are named like a result step aside meanwhile.
+    own = {name: f"_own_{name}" for name in ("removed_chars", "block") if name in docs.columns}
+    cut = remove_repeated_lines(docs.withColumnsRenamed(own)).drop("removed_chars")
+    return _with_text_length(cut.withColumnsRenamed({new: name for name, new in own.items()}).select(docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
