@@ -69,7 +69,7 @@ class Block:
             begin, end = self.starts[at], self.ends[to - 1]
             starts = self.starts[at:to] - begin
             within = np.arange(end - begin) - np.repeat(starts, np.diff(np.append(starts, end - begin)))
-            values = BYTE_VALUES[self.bytes[begin:end]] * BYTE_FACTORS[within % len(BYTE_FACTORS)]
+            values = BYTE_VALUES[self.bytes[begin:end]] * BYTE_FACTORS[within & (len(BYTE_FACTORS) - 1)]
             hashes[at:to] = np.add.reduceat(values, starts)
             at = to
         return hashes ^ (hashes >> np.uint64(31))

@@ -58,8 +58,9 @@ class LineRuns:
         count, self.block = len(hashes), block
         bounds = np.append(0, block.lengths.cumsum())
         # Characters before each word, and before the end of each text.
-        solid = np.append(0, ((block.bytes & 0xC0) != 0x80).cumsum(dtype=np.int64))
-        self.text_chars = solid[block.borders]
+        inner = np.flatnonzero((block.bytes & 0xC0) == 0x80)
+        before = lambda places: places - np.searchsorted(inner, places)
+        self.text_chars = before(block.borders)
 
         border = np.zeros(count, dtype=bool)
         smallest = _slid(hashes, WINDOW_WORDS, np.minimum)
@@ -69,32 +70,25 @@ class LineRuns:
             smallest = np.where(np.arange(len(smallest)) + WINDOW_WORDS <= within, smallest, 0)
             padded = np.pad(smallest, WINDOW_WORDS - 1)
             border = (_slid(padded, WINDOW_WORDS, np.maximum) == hashes) & (hashes > 0)
-        feeds = np.append(0, (block.bytes == 10).cumsum(dtype=np.int64))[block.starts]
-        border[1:] |= feeds[1:] != feeds[:-1]
+        after_feeds = np.searchsorted(block.starts, np.flatnonzero(block.bytes == 10))
+        border[after_feeds[after_feeds < count]] = True
         border[bounds[:-1][block.lengths > 0]] = True
 
         # The lines of each document, and one more place for its end.
-        docs = np.repeat(np.arange(len(block.lengths)), block.lengths)
-        words = np.flatnonzero(border)
-        held = np.flatnonzero(block.lengths)
-        words, docs = np.append(words, bounds[1:][held]), np.append(docs[words], held)
-        ending = np.append(np.zeros(len(words) - len(held), bool), np.ones(len(held), bool))
-        order = np.lexsort((ending, words, docs))
-        words, docs, ending = words[order], docs[order], ending[order]
-        starts = solid[np.append(block.starts, len(block.bytes))]
-        chars = np.where(ending, self.text_chars[docs + 1], starts[words])
+        words, held = np.flatnonzero(border), np.flatnonzero(block.lengths)
+        counts = np.diff(np.searchsorted(words, bounds))[held]
+        chars = np.insert(before(block.starts[words]), counts.cumsum(), self.text_chars[held + 1])
+        words, docs = np.insert(words, counts.cumsum(), bounds[held + 1]), np.repeat(held, counts + 1)
 
         # Texts are set apart, so that no run reaches into the next one.
         place = chars + docs * np.int64(min_run_chars + 1)
         lines = np.arange(len(words))
         ends = np.searchsorted(place, place + min_run_chars)
         begins = np.searchsorted(place, place - min_run_chars, side="right") - 1
-        # From each line as far as needed, and back from each line likewise.
-        pairs = np.concatenate([np.stack([lines, ends], 1), np.stack([begins, lines], 1)])
-        pairs = pairs[(pairs[:, 0] >= 0) & (pairs[:, 1] < len(words))]
-        pairs = pairs[docs[pairs[:, 0]] == docs[pairs[:, 1]]]
-        numbers = np.unique(pairs[:, 0] * np.int64(len(words) + 1) + pairs[:, 1])
-        begin, end = np.divmod(numbers, len(words) + 1)
+        # From each line as far as needed, and back from each line where no such run ends.
+        onward = np.flatnonzero(np.append(docs, -1)[ends] == docs)
+        back = np.flatnonzero((begins >= 0) & (docs[begins] == docs) & (ends[begins] != lines))
+        begin, end = np.append(lines[onward], begins[back]), np.append(ends[onward], lines[back])
 
         sums = np.append(np.uint64(0), (hashes * _powers(FACTOR, count)).cumsum(dtype=np.uint64))
         self.begins, self.ends, self.docs = words[begin], words[end], docs[begin]
@@ -108,13 +102,16 @@ def _fingerprints(min_run_chars: int):
     def find(key: tuple, docs: pa.Table) -> pa.Table:
         """Each fingerprint of a block with its first place there, and whether it has others."""
         runs = LineRuns(Block(docs), min_run_chars)
-        order = np.argsort(runs.keys, kind="stable")
+        order = np.lexsort((runs.begins, runs.keys))
         keys = runs.keys[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        first, several = order[starts], np.diff(np.append(starts, len(keys))) > 1
+        several = np.diff(np.append(starts, len(keys))) > 1
+        # In the order of places, with what neighbours share side by side, rows compress well.
+        rows = np.argsort(order[starts])
+        first = order[starts][rows]
         block = np.full(len(first), key[0].as_py(), dtype=np.int32)
-        doc_ids = runs.block.ids[runs.docs[first]]
-        return pa.table({"key": keys[starts], "block": block, "doc": doc_ids, "at": runs.at[first], "several": several})
+        columns = [runs.keys[first], runs.at[first], runs.block.ids[runs.docs[first]], block, several[rows]]
+        return pa.table(dict(zip(["key", "at", "doc", "block", "several"], columns)))
 
     return find
 
@@ -168,7 +165,7 @@ def remove_repeated_lines(docs: DataFrame, min_run_chars: int = MIN_RUN_CHARS, b
     others = [c for c in docs.columns if c not in ("text", "removed_chars", "block")]
     dealt = in_blocks(docs.select(*others, "text"), block_chars)
     blocks = dealt.groupBy("block")
-    found = blocks.applyInArrow(_fingerprints(min_run_chars), "key long, block int, doc long, at long, several boolean")
+    found = blocks.applyInArrow(_fingerprints(min_run_chars), "key long, at long, doc long, block int, several boolean")
     place = F.struct("doc", "at")
     repeats = (
         found.withColumn("first", F.min(place).over(Window.partitionBy("key")))
