@@ -186,16 +186,16 @@ def test_a_stopped_upsert_loses_nothing(spark, tmp_path, monkeypatch):
     batch = lambda *rows: spark.createDataFrame(list(rows), "k long, v string")
     stored = lambda: sorted(tuple(r) for r in read_upserted(spark, path).collect())
     upsert(spark, path, batch((1, "a"), (2, "b")), "k", replace_by_key("k"), buckets=3)
-    publish = merge._publish
+    publish = merge.publish_state
 
     def stop(*args):
         raise RuntimeError("stopped before publication")
 
-    monkeypatch.setattr(merge, "_publish", stop)
+    monkeypatch.setattr(merge, "publish_state", stop)
     with pytest.raises(RuntimeError):
         upsert(spark, path, batch((2, "c"), (3, "d")), "k", replace_by_key("k"))
     assert stored() == [(1, "a"), (2, "b")]
-    monkeypatch.setattr(merge, "_publish", publish)
+    monkeypatch.setattr(merge, "publish_state", publish)
     upsert(spark, path, batch((2, "c"), (3, "d")), "k", replace_by_key("k"))
     assert stored() == [(1, "a"), (2, "c"), (3, "d")]
 
