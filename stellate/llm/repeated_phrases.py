@@ -79,11 +79,16 @@ def anchors_of(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 def _spans(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct key with its first and last document; ``docs`` ascend."""
+    """Each distinct key with its first and last document; ``docs`` ascend.
+
+    Keys come in the order of first documents, since such rows compress well.
+    """
     order = np.argsort(keys, kind="stable")
     keys, docs = keys[order], docs[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[starts], docs[starts], docs[np.append(starts, len(keys))[1:] - 1]
+    low, high = docs[starts], docs[np.append(starts, len(keys))[1:] - 1]
+    rows = np.argsort(low, kind="stable")
+    return keys[starts][rows], low[rows], high[rows]
 
 
 def _block_number(key: tuple) -> int:
@@ -116,7 +121,7 @@ def _phrases(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
         recurs = np.repeat(recurs, np.diff(np.append(starts, len(anchors))))
         keys, low, high = _spans(runs_hashed(hashes, PHRASE_WORDS)[places[recurs]], block.ids[holders[recurs]])
     number = np.full(len(keys), _block_number(key), dtype=np.int32)
-    return pa.table({"key": keys.view(np.int64), "block": number, "low": low, "several": low < high})
+    return pa.table({"key": keys.view(np.int64), "low": low, "block": number, "several": low < high})
 
 
 def _passages(key: tuple, docs: pa.Table, repeats: pa.Table) -> pa.Table:
@@ -285,7 +290,7 @@ def remove_repeated_phrases(docs: DataFrame, block_chars: int = BLOCK_CHARS) ->
 
     anchors = blocks.applyInArrow(_anchors, "key long, block int, several boolean")
     shared = anchors.withColumn("blocks", F.count("*").over(same)).where("blocks > 1 or several").select("key", "block")
-    phrases = blocks.cogroup(shared.groupBy("block")).applyInArrow(_phrases, "key long, block int, low long, several boolean")
+    phrases = blocks.cogroup(shared.groupBy("block")).applyInArrow(_phrases, "key long, low long, block int, several boolean")
     first = F.min(F.struct("low", "block")).over(same)
     repeats = phrases.withColumn("first", first).where("low > first.low or several").select("key", "block", F.col("first.block").alias("source"))
     passages = blocks.cogroup(repeats.groupBy("source")).applyInArrow(_passages, "block int, first long, passage binary")
