@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from itertools import filterfalse
 
@@ -18,17 +19,23 @@ import numpy as np
 # Words a worker remembers before it starts afresh; about 200 bytes each.
 REMEMBERED_WORDS = 1_000_000
 TOKENIZER_CALL = 20_000
-# New words go to the tokenizer this many to a line, which costs far less than
-# a call for each.
-LINE_WORDS = 100
+
+# How tokenizers that keep white space, and those that drop it, split a plain word.
+SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\n"
+BARE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+"
 
 # Python counts these control characters as white space, Unicode does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # White space other than spaces and line feeds.
 RARE_SPACE = re.compile(r"[^\S \n]")
 SPACED_WORD = re.compile(r"\s*\S+|\s+\Z")
-# Stands between words that are encoded in one line.
-WORD_MARK = "\x01"
+# Words whose letters mean the same to every Unicode version and normal form,
+# and whose lower case doesn't depend on their neighbours: ASCII, Latin,
+# Cyrillic, kana, common ideographs and usual punctuation.
+PLAIN_WORD = re.compile("[ \n]?[!-~¡¿«»À-įı-žЀ-џ–—‘’“”…、。ぁ-ゖァ-ヺー一-龥]+")
+# Byte-level vocabularies write these bytes as the characters from 256 on.
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE_SIGN = chr(BYTE_SIGNS[32])
 
 
 class WordMemory(dict):
@@ -51,28 +58,53 @@ class WordMemory(dict):
         return b"".join(map(self.__getitem__, words))
 
 
-def encode_lines(
-    words: list[str],
-    between: str,
-    encode_new: Callable[[list[str]], list[bytes]],
-    borders: Callable[[np.ndarray], tuple[np.ndarray, int]],
-) -> list[bytes]:
-    """Each word's ids, from lines of words joined by ``between``.
+class PieceMemory(dict):
+    """Encoded pieces of words; a new one is encoded when it is looked up."""
 
-    ``borders`` finds where the words of a line start in its ids, and says how
-    many ids stand between two words. A line with another number of starts than
-    words is encoded word by word.
+    def __init__(self, model):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        signs = piece.replace(" ", SPACE_SIGN)
+        if not piece.isascii() or piece == "\n":
+            signs = piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+        ids = [token.id for token in self.model.tokenize(signs)]
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
+class PieceEncoder:
+    """Encodes plain words from their pieces, everything else with the whole tokenizer.
+
+    A tokenizer splits words into pieces before it forms tokens, and pieces
+    repeat more often than words. Its model, asked for one new piece at a time,
+    costs a fraction of the whole tokenizer. ``pieces`` is the tokenizer's split
+    pattern for plain words, and ``lower`` says whether it lower-cases.
     """
-    lines = [words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
-    found = []
-    for line, ids in zip(lines, encode_new([between.join(line) for line in lines])):
-        starts, gap = borders(np.frombuffer(ids, dtype="<u4"))
-        if len(starts) != len(line):
-            found += encode_new(line)
-            continue
-        at = (4 * starts).tolist()
-        found += [ids[a : b - 4 * gap] for a, b in zip(at, [*at[1:], len(ids) + 4 * gap])]
-    return found
+
+    def __init__(self, tokenizer, pieces: str, lower: bool):
+        self.tokenizer, self.lower = tokenizer, lower
+        self.split = re.compile(pieces).findall
+        self.pieces = PieceMemory(tokenizer.model)
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        """Each string's ids as little-endian unsigned 32-bit bytes."""
+        split, known, found = self.split, self.pieces.__getitem__, []
+        others = []
+        for i, word in enumerate(words):
+            if PLAIN_WORD.fullmatch(word):
+                found.append(b"".join(map(known, split(word.lower() if self.lower else word))))
+            else:
+                others.append(i)
+                found.append(b"")
+        if others:
+            whole = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+            for i, encoded in zip(others, whole):
+                found[i] = np.array(encoded.ids, dtype="<u4").tobytes()
+        return found
 
 
 class SpacedEncoder:
@@ -80,28 +112,18 @@ class SpacedEncoder:
 
     ``encode_new`` maps strings to ids as little-endian unsigned 32-bit bytes.
     It must split as byte-level tokenizers do: white space only starts a
-    token, and a line feed before a word is a token of its own. ``starts``
-    tells for each id whether its token starts with white space; with it, new
-    words are encoded in lines.
+    token, and a line feed before a word is a token of its own.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], starts: np.ndarray | None = None):
-        self.encode_new, self.starts = encode_new, starts
+    PIECES, LOWER = SPACED_PIECES, False
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+        self.encode_new = encode_new
         self.even = WordMemory(self._encode_words)
         self.uneven = WordMemory(encode_new)
 
-    @classmethod
-    def of(cls, tokenizer, encode_new: Callable[[list[str]], list[bytes]]) -> SpacedEncoder:
-        """An encoder for a byte-level tokenizer, which writes a space as Ġ and a line feed as Ċ."""
-        starts = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
-        starts[[i for token, i in tokenizer.get_vocab().items() if token[0] in "ĠĊ"]] = True
-        return cls(encode_new, starts)
-
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        spaced = [w if w[0] == "\n" else " " + w for w in words]
-        if self.starts is None:
-            return self.encode_new(spaced)
-        return encode_lines(spaced, "", self.encode_new, lambda ids: (np.flatnonzero(self.starts[ids]), 0))
+        return self.encode_new([w if w[0] == "\n" else " " + w for w in words])
 
     def encode(self, text: str) -> bytes:
         if not text:
@@ -119,29 +141,13 @@ class SpacedEncoder:
 
 
 class BareEncoder:
-    """Encodes texts for tokenizers that drop all white space.
+    """Encodes texts for tokenizers that drop all white space and lower-case the rest."""
 
-    New words are encoded in lines, told apart by ``WORD_MARK`` if that is a
-    single token.
-    """
+    PIECES, LOWER = BARE_PIECES, True
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.words = WordMemory(self._encode_words)
-        self.mark = np.frombuffer(encode_new([WORD_MARK])[0], dtype="<u4")
-
-    @classmethod
-    def of(cls, tokenizer, encode_new: Callable[[list[str]], list[bytes]]) -> BareEncoder:
-        """An encoder for a tokenizer that drops white space."""
-        return cls(encode_new)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self.mark) != 1:
-            return self.encode_new(words)
-        return encode_lines(words, f" {WORD_MARK} ", self.encode_new, self._borders)
-
-    def _borders(self, ids: np.ndarray) -> tuple[np.ndarray, int]:
-        return np.append(0, np.flatnonzero(ids == self.mark[0]) + 1), 1
+        self.words = WordMemory(encode_new)
 
     def encode(self, text: str) -> bytes:
         if SEPARATORS.search(text):
@@ -167,11 +173,6 @@ def text_encoder(definition: str, kind: type) -> SpacedEncoder | BareEncoder:
 
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = True
-
-        def encode_new(words: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
         _encoders.clear()
-        _encoders[key] = kind.of(tokenizer, encode_new)
+        _encoders[key] = kind(PieceEncoder(tokenizer, kind.PIECES, kind.LOWER))
     return _encoders[key]

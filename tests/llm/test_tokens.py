@@ -15,7 +15,8 @@ from stellate.llm import byte_bpe, encoding, packing, token_files
 from tests.llm.samples import ODD_TEXTS, clashing, prose, table
 
 TEXTS = [*ODD_TEXTS, prose(5000, 1), "x" * 3000, prose(40, 2), prose(40, 2), "don't\r\nSTOP  now\n", "<|endoftext|> in a text"]
-TEXTS.append(f"the{encoding.WORD_MARK}mark {encoding.WORD_MARK} in words \u0301of its own")
+TEXTS.append("the\x01mark \x01 in words \u0301of its own")
+TEXTS.append("O'Neill's 'tis DON'T a_b__c x²½3 1,234.50 ÇÀ×ß÷Ž İstanbul ΣΑΣ ªº ёлка かがガ。漢字、“no”… e\u0301té")
 
 
 def library_ids(file_name: str, end: int) -> list[np.ndarray]:
