@@ -25,9 +25,9 @@ SPACED_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\n"
 BARE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+"
 
 # Python counts these control characters as white space, Unicode does not.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 # White space other than spaces and line feeds.
-RARE_SPACE = re.compile(r"[^\S \n]")
+RARE_SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
 SPACED_WORD = re.compile(r"\s*\S+|\s+\Z")
 # Words whose letters mean the same to every Unicode version and normal form,
 # and whose lower case doesn't depend on their neighbours: ASCII, Latin,
@@ -38,15 +38,33 @@ BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 16
 SPACE_SIGN = chr(BYTE_SIGNS[32])
 
 
+def holds_any(text: str, characters: str) -> bool:
+    """Whether any of a few characters occurs in a text; faster than a pattern over long texts."""
+    return any(map(text.__contains__, characters))
+
+
 class WordMemory(dict):
-    """Encoded words, filled for many new words at once."""
+    """Encoded words.
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
+    New words are encoded many at once, unless ``encode_new`` is as quick with
+    single ones: then they needn't be looked for first.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], single: bool = False):
         super().__init__()
-        self.encode_new = encode_new
+        self.encode_new, self.single = encode_new, single
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        (found,) = self.encode_new([word])
+        self[word] = found
+        return found
 
     def joined(self, words: list[str]) -> bytes:
         """The encoded words in order."""
+        if self.single:
+            return b"".join(map(self.__getitem__, words))
         new = list(set(filterfalse(self.__contains__, words)))
         if new:
             if len(self) + len(new) > REMEMBERED_WORDS:
@@ -90,21 +108,18 @@ class PieceEncoder:
         self.split = re.compile(pieces).findall
         self.pieces = PieceMemory(tokenizer.model)
 
+    def encode(self, word: str) -> bytes:
+        """A string's ids as little-endian unsigned 32-bit bytes."""
+        if word.isascii() and word.removeprefix(" ").isalpha():
+            # Letters after at most one space are a single piece.
+            return self.pieces[word.lower() if self.lower else word]
+        if PLAIN_WORD.fullmatch(word):
+            return b"".join(map(self.pieces.__getitem__, self.split(word.lower() if self.lower else word)))
+        (whole,) = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)
+        return np.array(whole.ids, dtype="<u4").tobytes()
+
     def __call__(self, words: list[str]) -> list[bytes]:
-        """Each string's ids as little-endian unsigned 32-bit bytes."""
-        split, known, found = self.split, self.pieces.__getitem__, []
-        others = []
-        for i, word in enumerate(words):
-            if PLAIN_WORD.fullmatch(word):
-                found.append(b"".join(map(known, split(word.lower() if self.lower else word))))
-            else:
-                others.append(i)
-                found.append(b"")
-        if others:
-            whole = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
-            for i, encoded in zip(others, whole):
-                found[i] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return found
+        return list(map(self.encode, words))
 
 
 class SpacedEncoder:
@@ -119,8 +134,9 @@ class SpacedEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.even = WordMemory(self._encode_words)
-        self.uneven = WordMemory(encode_new)
+        single = isinstance(encode_new, PieceEncoder)
+        self.even = WordMemory(self._encode_words, single)
+        self.uneven = WordMemory(encode_new, single)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         return self.encode_new([w if w[0] == "\n" else " " + w for w in words])
@@ -128,8 +144,8 @@ class SpacedEncoder:
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        rare = RARE_SPACE.search(text)
-        if rare and SEPARATORS.search(text):
+        rare = holds_any(text, RARE_SPACES)
+        if rare and holds_any(text, SEPARATORS):
             return self.encode_new([text])[0]
         # A line feed put in front makes the first word like every other; its
         # own token, four bytes, is taken off again.
@@ -147,10 +163,10 @@ class BareEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], list[bytes]]):
         self.encode_new = encode_new
-        self.words = WordMemory(encode_new)
+        self.words = WordMemory(encode_new, isinstance(encode_new, PieceEncoder))
 
     def encode(self, text: str) -> bytes:
-        if SEPARATORS.search(text):
+        if holds_any(text, SEPARATORS):
             return self.encode_new([text])[0]
         return self.words.joined(text.split())
 
