@@ -1,7 +1,8 @@
 """Connected components of a large link table, by repeated star contraction.
 
 Every round is a few joins and aggregates over the links that are left; the
-links and components never leave the executors.
+links and components never leave the executors. The joins are merge joins by
+hint: a broadcast would build its table in the driver, whatever Spark takes for small.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(smallest, "a").select(
+        small = large.join(smallest.hint("merge"), "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")
         )
         edges = staged(small.select("e.a", "e.b").where("a <> b").distinct(), "links")

@@ -6,6 +6,9 @@ Fingerprints that differ in at most three of 64 bits are linked. Two disjoint
 three differing bits at most one falls into one of the parts, so it is enough
 to send a fingerprint, for each part, to all anchors within the covering radius
 plus one bit, and to compare the fingerprints that meet at an anchor.
+
+Both sides of every join grow with the corpus, so all are merge joins by hint;
+none passes through the driver, as a broadcast would.
 """
 
 from __future__ import annotations
@@ -127,7 +130,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     blocks = F.ceil(F.col("n") / ANCHOR_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp"), F.col("blocks")).cast("int")
     met = (
-        sent.join(crowds.select("anchor", blocks.alias("blocks")), "anchor")
+        sent.join(crowds.select("anchor", blocks.alias("blocks")).hint("merge"), "anchor")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("anchor", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "fp")
@@ -173,12 +176,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
     distinct = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("smallest")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
-    grouped = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+    grouped = distinct.join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").select(
         "fp", "smallest", F.coalesce("component", "fp").alias("component")
     )
     members = grouped.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    named = staged(grouped.join(members, "component").select("fp", "component_id"), "components")
-    return prints.join(named, "fp").select(
+    named = staged(grouped.join(members.hint("merge"), "component").select("fp", "component_id"), "components")
+    return prints.join(named.hint("merge"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

@@ -64,6 +64,18 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_first_of_each(odd).columns == odd.columns
 
 
+def test_no_table_of_fingerprints_or_links_is_broadcast(spark):
+    base = [prose(200, i) for i in range(8)]
+    docs = table(spark, base + [t + " end" for t in base])
+    runs = spark._jsparkSession.sharedState().statusStore()
+    before = runs.executionsCount()
+    assert simhash.near_duplicates(docs).count() == 16
+    new = runs.executionsList(before, 1000)
+    plans = [new.apply(i).physicalPlanDescription() for i in range(new.size())]
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("BroadcastExchange" in p for p in plans)
+
+
 def test_later_copies_of_a_passage_are_cut_and_the_rest_stays(spark):
     shared = prose(60, 9)
     texts = [f"{prose(30, i)} {shared} {prose(30, 50 + i)}" for i in range(4)] + [f"Alone.\n{shared}\nAt the end."]
