@@ -70,6 +70,7 @@ def test_no_table_of_fingerprints_or_links_is_broadcast(spark):
     runs = spark._jsparkSession.sharedState().statusStore()
     before = runs.executionsCount()
     assert simhash.near_duplicates(docs).count() == 16
+    assert simhash.keep_first_of_each(docs).count() == 8
     new = runs.executionsList(before, 1000)
     plans = [new.apply(i).physicalPlanDescription() for i in range(new.size())]
     assert any("SortMergeJoin" in p for p in plans)
