@@ -91,13 +91,14 @@ def refresh_cube_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Apply landed deliveries to the aggregate stored at ``table``.
 
     A table belongs to one checkpoint, whose batch numbers it keeps.
     """
     log = cube_log(spark, table)
-    stream = report_stream(spark, landing, max_files_per_trigger)
+    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: refresh_cells(log, batch, batch_id))
     return run_stream(writer, checkpoint, available_now)
 

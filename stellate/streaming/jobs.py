@@ -91,9 +91,10 @@ def ingest_reports(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Ingest landed deliveries into ``table``, one row per ``source_seq``."""
-    stream = report_stream(spark, landing, max_files_per_trigger)
+    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     return run_stream(stream.writeStream.foreachBatch(append_new_deliveries(table)), checkpoint, available_now)
 
 
@@ -108,12 +109,13 @@ def ingest_feed_files(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Judge every line of every landed CSV file and store it by status.
 
     Good lines become typed raw records, bad data lines the quarantine.
     """
-    judged = judge_lines(feed_file_stream(spark, landing, max_files_per_trigger)).select(*JUDGED_COLUMNS)
+    judged = judge_lines(feed_file_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)).select(*JUDGED_COLUMNS)
     writer = judged.writeStream.format("parquet").partitionBy("status").option("path", table)
     return run_stream(writer, checkpoint, available_now)
 
@@ -131,6 +133,7 @@ def upsert_current_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     fold_after: int = FOLD_AFTER,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Add each micro-batch of landed deliveries to the current-reports table.
 
@@ -138,7 +141,7 @@ def upsert_current_stream(
     delivery and appended. Every ``fold_after`` batches, the table is reduced to
     one row per accident. A table belongs to one checkpoint.
     """
-    stream = report_stream(spark, landing, max_files_per_trigger)
+    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
     log = current_log(spark, table, fold_after)
 
     def write(batch: DataFrame, batch_id: int) -> None:
