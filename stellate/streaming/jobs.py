@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,6 +37,7 @@ from stellate.sources.feed_csv import JUDGED_COLUMNS, judge_lines
 from stellate.streaming.sources import (
     RAW_TABLE_SCHEMA,
     SEQ_RANGE_WIDTH,
+    SEQ_SLICE_WIDTH,
     feed_file_stream,
     raw_table_stream,
     report_stream,
@@ -65,9 +66,8 @@ def append_new_deliveries(table: str) -> Callable[[DataFrame, int], None]:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*REPORT_COLUMNS).distinct().withColumn(
-            "seq_range", F.floor(F.col("source_seq") / SEQ_RANGE_WIDTH).cast("long")
-        )
+        part = lambda width: F.floor(F.col("source_seq") / width).cast("long")
+        rows = batch.select(*REPORT_COLUMNS, part(SEQ_RANGE_WIDTH).alias("seq_range"), F.lit(False).alias("stored"))
         if path_exists(spark, table):
             # A batch covers a stretch of the feed, so its ends prune the stored ranges.
             low, high = rows.agg(F.min("seq_range"), F.max("seq_range")).first()
@@ -76,10 +76,15 @@ def append_new_deliveries(table: str) -> Callable[[DataFrame, int], None]:
             stored = (
                 spark.read.schema(RAW_TABLE_SCHEMA).parquet(table)
                 .where(F.col("seq_range").between(low, high))
-                .select("seq_range", "source_seq")
+                .select("seq_range", "source_seq", F.lit(True).alias("stored"))
             )
-            rows = rows.join(stored, ["seq_range", "source_seq"], "left_anti")
-        rows.write.mode("append").partitionBy("seq_range").parquet(table)
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        # The one shuffle: copies and stored numbers meet in the task that writes their slice.
+        placed = rows.withColumn("slice", part(SEQ_SLICE_WIDTH)).repartition("slice").distinct()
+        same = Window.partitionBy("seq_range", "slice", "source_seq")
+        known = placed.withColumn("known", F.max("stored").over(same) & F.col("source_seq").isNotNull())
+        new = known.where(~F.col("known")).select(*REPORT_COLUMNS, "seq_range")
+        new.write.mode("append").partitionBy("seq_range").parquet(table)
 
     return write
 

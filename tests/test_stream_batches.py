@@ -44,3 +44,11 @@ def test_many_small_feed_files_share_a_micro_batch(spark, tmp_path):
         query = jobs.ingest_feed_files(spark, str(landing), table, checkpoint, max_bytes_per_trigger=limit)
         assert len([p for p in query.recentProgress if p.numInputRows]) == batches
         assert spark.read.parquet(table).where("status = 'good'").count() == 6
+
+
+def test_new_deliveries_are_shuffled_once(spark, tmp_path):
+    write = jobs.append_new_deliveries(str(tmp_path))
+    write(made_up_reports(spark, 0, 100), 0)
+    assert most_shuffles(spark, lambda: write(made_up_reports(spark, 50, 150), 1)) == 1
+    stored = jobs.read_raw_table(spark, str(tmp_path))
+    assert sorted(r["source_seq"] for r in stored.collect()) == list(range(150))
