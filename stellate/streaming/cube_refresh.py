@@ -60,28 +60,27 @@ def refresh_cells(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     """Apply a batch of deliveries, in any order of arrival, to the stored aggregate."""
     if batch_id <= log.last_batch():
         return
-    new = current_reports(_cell_values(batch))
-    rows = new.withColumn("new", F.lit(True))
-    stored = log.rows("current")
+    rows = _cell_values(batch)
+    columns = rows.columns
+    rows, stored = rows.withColumn("new", F.lit(True)), log.rows("current")
     if stored is not None:
-        # Only accidents of this batch leave the scan of the stored reports.
-        touched = stored.join(batch.select("accident_id").distinct(), "accident_id", "left_semi")
-        rows = rows.unionByName(current_reports(touched).withColumn("new", F.lit(False)))
+        rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
+    # One shuffle, after each task has reduced its rows to one old and one new report for each accident.
     place = F.struct("ingested_at", "source_seq")
-    both = rows.groupBy("accident_id").agg(
-        F.max_by(F.struct(*new.columns, "new"), F.struct(place, ~F.col("new"))).alias("latest"),
-        F.first(F.when(~F.col("new"), F.struct(*new.columns)), ignorenulls=True).alias("old"),
-    )
+    latest = lambda side: F.max_by(F.when(side, F.struct(*columns)), F.when(side, place))
+    both = rows.groupBy("accident_id").agg(latest(F.col("new")).alias("latest"), latest(~F.col("new")).alias("old"))
+    at = lambda side: F.struct(f"{side}.ingested_at", f"{side}.source_seq")
     # Stored once: the changes and the new current reports both come from it.
     path = scratch_path(log.spark, "changed_reports")
-    both.where("latest.new").write.parquet(path)
+    changed = F.col("latest").isNotNull() & (F.col("old").isNull() | (at("latest") > at("old")))
+    both.where(changed).write.parquet(path)
     both = log.spark.read.parquet(path)
     # At most two rows for each accident: the old values leave, the new ones come.
     signed = lambda side, sign: both.where(f"{side} is not null").select(
         *[F.col(f"{side}.{c}") for c in CELL], *[(F.col(f"{side}.{c}") * sign).alias(c) for c in SUMS]
     )
     changes = signed("latest", 1).unionByName(signed("old", -1)).groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in SUMS])
-    log.append(batch_id, cells=changes, current=both.select(*[F.col(f"latest.{c}") for c in new.columns]))
+    log.append(batch_id, cells=changes, current=both.select(*[F.col(f"latest.{c}") for c in columns]))
 
 
 def refresh_cube_stream(

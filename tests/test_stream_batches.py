@@ -52,3 +52,10 @@ def test_new_deliveries_are_shuffled_once(spark, tmp_path):
     assert most_shuffles(spark, lambda: write(made_up_reports(spark, 50, 150), 1)) == 1
     stored = jobs.read_raw_table(spark, str(tmp_path))
     assert sorted(r["source_seq"] for r in stored.collect()) == list(range(150))
+
+
+def test_reports_are_shuffled_once_to_refresh_the_cube(spark, tmp_path):
+    log = cube_refresh.cube_log(spark, str(tmp_path))
+    cube_refresh.refresh_cells(log, made_up_reports(spark, 0, 100), 0)
+    assert most_shuffles(spark, lambda: cube_refresh.refresh_cells(log, made_up_reports(spark, 90, 150), 1)) == 1
+    assert sum(r["accident_count"] for r in cube_refresh.read_cube_cells(spark, str(tmp_path)).collect()) == 40
