@@ -8,6 +8,7 @@ text travels to its block once, however often the block is visited.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_CHARS = 12 << 20
+PART_BYTES = 1 << 20
 HASHED_BYTES = 1 << 20
 
 _random = np.random.default_rng(13)
@@ -42,6 +44,21 @@ class Block:
         self.borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         self.bytes = np.frombuffer(data, np.uint8)[: self.borders[-1]] if data else np.zeros(0, np.uint8)
 
+    def parts(self, size: int = PART_BYTES) -> Iterator[Block]:
+        """The documents in the same order, as blocks of about ``size`` bytes.
+
+        Work on words needs many times the memory of their text, so it goes part by part.
+        """
+        first = 0
+        while first < len(self.ids):
+            last = max(first + 1, int(np.searchsorted(self.borders, self.borders[first] + size)))
+            last = min(last, len(self.ids))
+            part, begin, end = copy(self), self.borders[first], self.borders[last]
+            part.order, part.ids = self.order[first:last], self.ids[first:last]
+            part.borders, part.bytes = self.borders[first : last + 1] - begin, self.bytes[begin:end]
+            yield part
+            first = last
+
     def words(self) -> Iterator[list[bytes]]:
         """The words of each document."""
         for start, end in zip(self.borders[:-1].tolist(), self.borders[1:].tolist()):

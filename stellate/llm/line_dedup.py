@@ -101,16 +101,21 @@ class LineRuns:
 def _fingerprints(min_run_chars: int):
     def find(key: tuple, docs: pa.Table) -> pa.Table:
         """Each fingerprint of a block with its first place there, and whether it has others."""
-        runs = LineRuns(Block(docs), min_run_chars)
-        order = np.lexsort((runs.begins, runs.keys))
-        keys = runs.keys[order]
+        found = []
+        for part in Block(docs).parts():
+            runs = LineRuns(part, min_run_chars)
+            rows = np.argsort(runs.begins, kind="stable")
+            found.append((runs.keys[rows], runs.at[rows], part.ids[runs.docs[rows]]))
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, dtype=np.int64)] * 3
+        # In the order of places, with what neighbours share side by side, rows compress well.
+        order = np.argsort(columns[0], kind="stable")
+        keys = columns[0][order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
         several = np.diff(np.append(starts, len(keys))) > 1
-        # In the order of places, with what neighbours share side by side, rows compress well.
         rows = np.argsort(order[starts])
         first = order[starts][rows]
         block = np.full(len(first), key[0].as_py(), dtype=np.int32)
-        columns = [runs.keys[first], runs.at[first], runs.block.ids[runs.docs[first]], block, several[rows]]
+        columns = [*(c[first] for c in columns), block, several[rows]]
         return pa.table(dict(zip(["key", "at", "doc", "block", "several"], columns)))
 
     return find
@@ -122,31 +127,32 @@ def _without_runs(min_run_chars: int):
         texts = docs.column("text")
         removed = np.zeros(len(docs), dtype=np.int64)
         if len(docs) and len(repeats):
-            runs = LineRuns(Block(docs), min_run_chars)
-            block = runs.block
             known = repeats.sort_by("key")
-            keys = known.column("key").to_numpy()
-            found = np.minimum(np.searchsorted(keys, runs.keys), len(keys) - 1)
-            doc_ids, first = block.ids[runs.docs], known.column("doc").to_numpy()[found]
-            # A run that overlaps its own first place is still part of it.
-            later = (doc_ids > first) | ((doc_ids == first) & (runs.at >= known.column("at").to_numpy()[found] + runs.chars))
-            gone = np.flatnonzero((keys[found] == runs.keys) & later)
-            change = np.zeros(len(block.starts) + 1, dtype=np.int64)
-            np.add.at(change, runs.begins[gone], 1)
-            np.add.at(change, runs.ends[gone], -1)
-            covered = change.cumsum()[:-1] > 0
-            texts, bounds = texts.to_pylist(), np.append(0, block.lengths.cumsum())
-            for doc in np.unique(runs.docs[gone]).tolist():
-                low, high = bounds[doc], bounds[doc + 1]
-                # Words change hands where a repeat begins or ends; what stands before a word goes with the word before it.
-                edges = low + np.flatnonzero(np.diff(covered[low:high])) + 1
-                places = [block.borders[doc], *block.starts[edges], block.borders[doc + 1]]
-                if covered[low]:
-                    places.insert(1, block.starts[low])
-                kept = b"".join(block.bytes[a:b].tobytes() for a, b in zip(places[::2], places[1::2]))
-                row, text = int(block.order[doc]), kept.decode("utf-8", "surrogatepass")
-                removed[row] = len(texts[row]) - len(text)
-                texts[row] = text
+            keys, first_docs, first_at = (known.column(c).to_numpy() for c in ("key", "doc", "at"))
+            texts = texts.to_pylist()
+            for part in Block(docs).parts():
+                runs = LineRuns(part, min_run_chars)
+                found = np.minimum(np.searchsorted(keys, runs.keys), len(keys) - 1)
+                doc_ids, first = part.ids[runs.docs], first_docs[found]
+                # A run that overlaps its own first place is still part of it.
+                later = (doc_ids > first) | ((doc_ids == first) & (runs.at >= first_at[found] + runs.chars))
+                gone = np.flatnonzero((keys[found] == runs.keys) & later)
+                change = np.zeros(len(part.starts) + 1, dtype=np.int64)
+                np.add.at(change, runs.begins[gone], 1)
+                np.add.at(change, runs.ends[gone], -1)
+                covered = change.cumsum()[:-1] > 0
+                bounds = np.append(0, part.lengths.cumsum())
+                for doc in np.unique(runs.docs[gone]).tolist():
+                    low, high = bounds[doc], bounds[doc + 1]
+                    # Words change hands where a repeat begins or ends; what stands before a word goes with the word before it.
+                    edges = low + np.flatnonzero(np.diff(covered[low:high])) + 1
+                    places = [part.borders[doc], *part.starts[edges], part.borders[doc + 1]]
+                    if covered[low]:
+                        places.insert(1, part.starts[low])
+                    kept = b"".join(part.bytes[a:b].tobytes() for a, b in zip(places[::2], places[1::2]))
+                    row, text = int(part.order[doc]), kept.decode("utf-8", "surrogatepass")
+                    removed[row] = len(texts[row]) - len(text)
+                    texts[row] = text
             texts = pa.array(texts, pa.string())
         docs = docs.drop_columns(["block"]).set_column(docs.column_names.index("text"), "text", texts)
         return docs.append_column("removed_chars", pa.array(removed))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -155,3 +156,20 @@ def test_line_dedup_equals_a_plain_version(spark, block_chars):
     assert [rows[i]["text"] for i in range(len(texts))] == expected
     assert [rows[i]["removed_chars"] for i in rows] == [len(texts[i] or "") - len(expected[i] or "") for i in rows]
     assert sum(r["removed_chars"] > 0 for r in rows.values()) > 30
+
+
+def test_fingerprints_of_a_block_need_little_memory_beside_its_text():
+    rng = np.random.default_rng(5)
+    # Made-up words, about 8 million characters in 400 documents.
+    words = np.array([f"{n:x}" for n in rng.integers(1 << 16, 1 << 24, 5000)])
+    texts = [" ".join(words[rng.integers(0, len(words), 3000)]) for _ in range(400)]
+    docs = pa.table({"doc_id": range(400), "text": texts})
+    find = line_dedup._fingerprints(line_dedup.MIN_RUN_CHARS)
+    tracemalloc.start()
+    try:
+        found = find((pa.scalar(0),), docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(found.column("doc").to_pylist()) == set(range(400))
+    assert most < 8 * sum(map(len, texts)), most / sum(map(len, texts))
