Report history sorts and shuffles each increment once (report_version_history)

Symptom: Loading report_version_history read 31.0 million rows for 2.04 million reports, and shuffled 716 MB.
Evidence: Every increment was shuffled to drop copies before it was shuffled by accident. The newest stored versions were worked out twice for each increment, with two sorts of all of them, and the window functions needed a second sort.
Fix: Copies now follow each other in the one sort by accident and start no version. The same sort finds the newest stored version. Accidents with very many deliveries are looked for in the new deliveries only, and their copies are still dropped first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1694 -> 1094 s, shuffle 7.43 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.38 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 453 -> 302 MB; at 6 GB of input CPU 7436 -> 4011 s, shuffle 44.55 -> 27.59 GB, spill 13.20 -> 0.00 GB, read 29.30 -> 26.66 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 1275 -> 369 MB; with hot keys, at 1 GB of input CPU 1596 -> 1027 s, shuffle 7.43 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 4.38 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 453 -> 302 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stellate.functions.calendar import calendar_day
 from stellate.operators.merge import publish_state, read_state
 from stellate.operators.star import checked_broadcast, count_bounded
+from stellate.operators.star_store import write_counted
 from stellate.session import scratch_path
 
 # Records with more deliveries than this in one increment are cut by day.
@@ -28,29 +29,42 @@ CROWDED = 100_000
 BROADCAST_ROWS = 1_000_000
 
 
-def number_versions(rows: DataFrame, key: str, content: list[str], crowded: int = CROWDED) -> DataFrame:
+def crowded_records(deliveries: DataFrame, key: str, crowded: int = CROWDED) -> tuple[DataFrame, int]:
+    """The keys of records with more than ``crowded`` deliveries, as ``_key``, and their number."""
+    many = deliveries.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > crowded).select(F.col(key).alias("_key"))
+    return many, count_bounded({"crowded": many}, BROADCAST_ROWS)["crowded"]
+
+
+def newest_versions(stored: DataFrame, key: str) -> DataFrame:
+    """The stored version of each record that no other one follows."""
+    later = F.lead("version_no").over(Window.partitionBy(key).orderBy("version_no"))
+    return stored.withColumn("_later", later).where("_later is null").drop("_later")
+
+
+def number_versions(rows: DataFrame, key: str, content: list[str], many: DataFrame | None = None, size: int = 0) -> DataFrame:
     """The rows that start a version: key, content, version_no, valid_from, valid_to and ``known``.
 
     ``rows`` has the key, the content columns, ingested_at, source_seq and
     ``version_no``: the number of a version stored earlier, which comes first and
     is ``known``, or null for a new delivery. A delivery starts a version if its
-    content differs from that of the delivery before it; null equals null.
+    content differs from that of the delivery before it; null equals null. Of
+    several known versions, the newest counts. ``many`` has the keys of ``size``
+    crowded records, each with one known version at most.
     """
-    many = rows.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > crowded).select(F.col(key).alias("_key"))
-    size = count_bounded({"crowded": many}, BROADCAST_ROWS)["crowded"]
     part = F.lit(None).cast("date")
     if size:
         rows = rows.join(checked_broadcast(many, size, BROADCAST_ROWS), F.col(key) == F.col("_key"), "left")
         part = F.when(F.col("_key").isNotNull(), calendar_day("ingested_at"))
-    order = [F.col("version_no").isNull(), F.col("ingested_at"), F.col("source_seq")]
+    # The content comes last, so that copies of a delivery follow each other and start nothing.
+    order = [F.col("version_no").asc_nulls_last(), F.col("ingested_at"), F.col("source_seq"), *[F.col(c) for c in content]]
     same = Window.partitionBy(key, "_part").orderBy(*order)
     values = F.struct(*content)
+    starts = F.col("version_no").isNotNull() | F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before"))
     changes = (
         rows.withColumn("_part", part)
-        .withColumn("_before", F.lag(values).over(same))
-        .where(F.col("_before").isNull() | ~values.eqNullSafe(F.col("_before")))
-        .withColumn("_place", F.row_number().over(same))
-        .withColumn("_stored", F.coalesce(F.max("version_no").over(Window.partitionBy(key, "_part")) - 1, F.lit(0)))
+        .withColumns({"_before": F.lag(values).over(same), "_newer": F.lead("version_no").over(same)})
+        .where(F.col("_newer").isNull() & starts)
+        .withColumns({"_place": F.row_number().over(same), "_stored": F.coalesce(F.max("version_no").over(same) - 1, F.lit(0))})
     )
     if size:
         # One row for each crowded record and day.
@@ -87,7 +101,7 @@ def number_versions(rows: DataFrame, key: str, content: list[str], crowded: int
         *content,
         number.cast("int").alias("version_no"),
         F.col("ingested_at").alias("valid_from"),
-        F.coalesce(F.lead("ingested_at").over(Window.partitionBy(key, "_part").orderBy("_place")), "_next").alias("valid_to"),
+        F.coalesce(F.lead("ingested_at").over(same), "_next").alias("valid_to"),
         F.col("version_no").isNotNull().alias("known"),
     )
 
@@ -104,15 +118,6 @@ class VersionHistory:
             return None
         return self.spark.read.parquet(*[f"{self.target}/{kind}/{folder}" for folder in state["folders"]])
 
-    def _open(self) -> DataFrame | None:
-        """The version of each record that is still valid: the last one that an increment left open."""
-        stored = self._stored("open")
-        if stored is None:
-            return None
-        row = F.struct("version_no", *self.content, "valid_from")
-        newest = stored.groupBy(self.key).agg(F.max_by(row, "version_no").alias("row"))
-        return newest.select(self.key, "row.*")
-
     def load(self, deliveries: DataFrame, increment: str, crowded: int = CROWDED) -> None:
         """Add ``deliveries``, all of which arrived after those of earlier increments.
 
@@ -124,19 +129,27 @@ class VersionHistory:
         if increment in state["increments"]:
             return
         staged = scratch_path(self.spark, "deliveries")
-        deliveries.select(self.key, *self.content, "ingested_at", "source_seq").distinct().write.parquet(staged)
-        rows = self.spark.read.parquet(staged).withColumn("version_no", F.lit(None).cast("int"))
-        known = self._open()
+        deliveries = deliveries.select(self.key, *self.content, "ingested_at", "source_seq")
+        count = write_counted(deliveries, staged, "deliveries")
+        new = self.spark.read.schema(deliveries.schema).parquet(staged)
+        known, many, size = self._stored("open"), None, 0
+        if known is not None:
+            known = known.join(new.select(self.key).distinct(), self.key, "left_semi")
+        if count > crowded:
+            many, size = crowded_records(new, self.key, crowded)
+        if size:
+            # One record may have any number of copies, so they go before its deliveries meet.
+            new, known = new.distinct(), None if known is None else newest_versions(known, self.key)
+        rows = new.withColumn("version_no", F.lit(None).cast("int"))
         if known is not None:
-            touched = known.join(rows.select(self.key).distinct(), self.key, "left_semi")
             rows = rows.unionByName(
-                touched.withColumnRenamed("valid_from", "ingested_at").withColumn("source_seq", F.lit(None).cast("long"))
+                known.withColumnRenamed("valid_from", "ingested_at").withColumn("source_seq", F.lit(None).cast("long"))
             )
-        versions = number_versions(rows, self.key, self.content, crowded)
+        versions = number_versions(rows, self.key, self.content, many, size)
         folder = uuid.uuid4().hex
         staged = scratch_path(self.spark, "versions")
         versions.write.parquet(staged)
-        versions = self.spark.read.parquet(staged)
+        versions = self.spark.read.schema(versions.schema).parquet(staged)
         closed, open_ = versions.where("valid_to is not null"), versions.where("valid_to is null and not known")
         closed.drop("known").write.parquet(f"{self.target}/closed/{folder}")
         open_.drop("known", "valid_to").write.parquet(f"{self.target}/open/{folder}")
@@ -150,7 +163,7 @@ class VersionHistory:
         closed = self._stored("closed")
         if closed is None:
             raise FileNotFoundError(f"no increment was loaded into {self.target}")
-        current = self._open().withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+        current = newest_versions(self._stored("open"), self.key).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
         return closed.withColumn("is_current", F.lit(0)).unionByName(current.withColumn("is_current", F.lit(1))).select(
             self.key, "version_no", *self.content, "valid_from", "valid_to", "is_current"
         )

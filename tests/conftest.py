@@ -8,7 +8,7 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from stellate.session import DEFAULT_CONF
 
@@ -56,6 +56,27 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all tables written as Parquet during the test, where no table is small enough to broadcast."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield plans
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def steps(plan: str, name: str) -> int:
+    """How often a plan has the operator ``name``."""
+    return sum(line.lstrip(" :+-*").startswith(f"{name} ") for line in plan.split("\n"))
+
+
 def norm(value):
     if isinstance(value, float):
         return "nan" if math.isnan(value) else round(value, 9)

@@ -10,7 +10,7 @@ import pytest
 
 from stellate.plans.version_history import REPORT_VERSION_HISTORY_SQL, load_history
 from stellate.schema import REPORT_SCHEMA
-from tests.conftest import norm, rows_of, same_rows
+from tests.conftest import norm, rows_of, same_rows, steps
 
 START = datetime(2024, 5, 1)
 
@@ -62,3 +62,19 @@ def test_a_stopped_or_repeated_increment_changes_nothing(spark, tmp_path, expect
     monkeypatch.undo()
     for _ in range(2):
         assert same_rows(rows_of(load_history(reports, target, cut).table()), expected)
+
+
+def test_an_increment_is_shuffled_once(spark, tmp_path, written_plans):
+    load_history(spark.createDataFrame(made_up_reports(), REPORT_SCHEMA), str(tmp_path / "history"), [])
+    assert sum(steps(plan, "Exchange") for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("crowded", [100_000, 2])
+def test_odd_deliveries(spark, tmp_path, crowded):
+    """Made-up deliveries: one number with two contents, each sent three times, and reports without an accident."""
+    row = lambda accident, city, seq: (accident, START, city, None, None, None, None, None, None, seq, START + timedelta(hours=seq), None)
+    rows = [row("ACC-1", "A", 1), row("ACC-1", "B", 1)] * 3 + [row(None, "A", 2), row(None, "B", 3), row(None, "C", 30)]
+    history = load_history(spark.createDataFrame(rows, REPORT_SCHEMA), str(tmp_path / "history"), [START + timedelta(hours=20)], crowded)
+    found = [(r["accident_id"], r["version_no"], r["is_current"]) for r in history.table().collect()]
+    # Reports without an accident are no later versions of one another's in earlier increments.
+    assert same_rows(found, [("ACC-1", 1, 0), ("ACC-1", 2, 1), (None, 1, 0), (None, 2, 1)])
