@@ -52,15 +52,19 @@ class BatchLog:
             raise FileNotFoundError(f"no batch of {self.path} was finished")
         return self.folds[name](rows)
 
-    def append(self, batch: int, **tables: DataFrame) -> None:
-        """Add a batch to all tables; batches come in ascending order, and one that is valid already is skipped."""
+    def append(self, batch: int, **tables: DataFrame | Callable[[DataFrame], DataFrame]) -> None:
+        """Add a batch to all tables; batches come in ascending order, and one that is valid already is skipped.
+
+        A table may be given as a function of the rows just written to the table before it.
+        """
         state = read_state(self.spark, self.path) or {"state": -1, "batch": -1, "tables": {}}
         if batch <= state["batch"]:
             return
-        found = {}
-        for name in self.folds:
-            new, folder = tables[name], uuid.uuid4().hex
+        found, written = {}, None
+        for name, new in tables.items():
+            new, folder = new if isinstance(new, DataFrame) else new(written), uuid.uuid4().hex
             new.write.parquet(f"{self.path}/{name}/{folder}")
+            written = self.spark.read.schema(new.schema).parquet(f"{self.path}/{name}/{folder}")
             known = state["tables"].get(name, {"folders": []})["folders"]
             found[name] = {"schema": new.schema.jsonValue(), "folders": [*known, folder]}
             if len(found[name]["folders"]) > self.fold_after:

@@ -17,7 +17,6 @@ from stellate.functions.calendar import is_weekend
 from stellate.functions.numeric import tenths
 from stellate.operators.batch_log import BatchLog
 from stellate.operators.dedup import current_reports
-from stellate.session import scratch_path
 from stellate.streaming.jobs import run_stream
 from stellate.streaming.sources import report_stream
 
@@ -64,23 +63,23 @@ def refresh_cells(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
     columns = rows.columns
     rows, stored = rows.withColumn("new", F.lit(True)), log.rows("current")
     if stored is not None:
-        rows = rows.unionByName(stored.withColumn("new", F.lit(False)))
+        rows = rows.unionByName(stored.select(*columns, F.lit(False).alias("new")))
     # One shuffle, after each task has reduced its rows to one old and one new report for each accident.
     place = F.struct("ingested_at", "source_seq")
     latest = lambda side: F.max_by(F.when(side, F.struct(*columns)), F.when(side, place))
     both = rows.groupBy("accident_id").agg(latest(F.col("new")).alias("latest"), latest(~F.col("new")).alias("old"))
     at = lambda side: F.struct(f"{side}.ingested_at", f"{side}.source_seq")
-    # Stored once: the changes and the new current reports both come from it.
-    path = scratch_path(log.spark, "changed_reports")
     changed = F.col("latest").isNotNull() & (F.col("old").isNull() | (at("latest") > at("old")))
-    both.where(changed).write.parquet(path)
-    both = log.spark.read.parquet(path)
-    # At most two rows for each accident: the old values leave, the new ones come.
-    signed = lambda side, sign: both.where(f"{side} is not null").select(
-        *[F.col(f"{side}.{c}") for c in CELL], *[(F.col(f"{side}.{c}") * sign).alias(c) for c in SUMS]
-    )
-    changes = signed("latest", 1).unionByName(signed("old", -1)).groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in SUMS])
-    log.append(batch_id, cells=changes, current=both.select(*[F.col(f"latest.{c}") for c in columns]))
+    # A new current report is stored with what the one that it replaces had added to its cell, as negative values.
+    replaced = F.struct(*[F.col(f"old.{c}") for c in CELL], *[(-F.col(f"old.{c}")).alias(c) for c in SUMS])
+    current = both.where(changed).select("latest.*", F.when(F.col("old").isNotNull(), replaced).alias("replaced"))
+    log.append(batch_id, current=current, cells=_cell_changes)
+
+
+def _cell_changes(current: DataFrame) -> DataFrame:
+    """The changes of each cell by new current reports, from one pass over them."""
+    sides = current.select(F.inline(F.array(F.struct(*CELL, *SUMS), "replaced"))).where("accident_count is not null")
+    return sides.groupBy(*CELL).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
 def refresh_cube_stream(
@@ -97,7 +96,8 @@ def refresh_cube_stream(
     A table belongs to one checkpoint, whose batch numbers it keeps.
     """
     log = cube_log(spark, table)
-    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
+    # A micro-batch reads all columns of the stream, so the long free text is left out before.
+    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger).drop("narrative")
     writer = stream.writeStream.foreachBatch(lambda batch, batch_id: refresh_cells(log, batch, batch_id))
     return run_stream(writer, checkpoint, available_now)
 

@@ -90,3 +90,15 @@ def test_streams_resume_from_their_checkpoint(spark, tmp_path):
     found = {r["accident_id"]: (r["source_seq"], r["version_count"]) for r in read_current_stream(spark, current).collect()}
     assert found == {a: (max(r[9] for r in rows if r[0] == a), sum(r[0] == a for r in rows)) for a in {r[0] for r in rows}}
     assert current_log(spark, current).last_batch() == 5
+
+
+def test_reports_without_an_accident_or_a_time(spark, tmp_path):
+    """Reports without an accident count as one accident; nulls are members of the cells that a correction moves between."""
+    log = cr.cube_log(spark, str(tmp_path))
+    row = lambda accident, at, city, seq: (accident, at, city, None, None, None, 1.5, None, None, seq, START + timedelta(hours=seq), None)
+    first = [row(None, None, "A", 1), row(None, None, None, 2), row("ACC-1", START, None, 3)]
+    second = [row("ACC-1", None, None, 4), row(None, None, "A", 5), row(None, None, "A", 5)]
+    for number, rows in enumerate((first, second)):
+        cr.refresh_cells(log, spark.createDataFrame(rows, REPORT_SCHEMA), number)
+    found = cr.read_cube_cells(spark, str(tmp_path)).select("year", "city", "accident_count", "duration_sum", "vehicles_sum")
+    assert same_rows(rows_of(found), [(None, None, 1, 1.5, None), (None, "A", 1, 1.5, None)])

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from stellate.schema import RAW_COLUMNS, REPORT_SCHEMA
 from stellate.streaming import cube_refresh, jobs
+from tests.conftest import steps
 
 START = datetime(2024, 5, 3, 21)
 
@@ -16,22 +17,6 @@ def made_up_reports(spark, first: int, last: int):
     return spark.createDataFrame(rows + rows[:5], REPORT_SCHEMA)
 
 
-def most_shuffles(spark, action) -> int:
-    """The largest number of exchanges in a final plan that ``action`` ran."""
-    runs = spark._jsparkSession.sharedState().statusStore()
-    before = runs.executionsCount()
-    # No table is small enough to broadcast, as with real ones.
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        action()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    new = runs.executionsList(before, 1000)
-    plans = [new.apply(i).physicalPlanDescription().split("== Initial Plan ==")[0] for i in range(new.size())]
-    return max(sum(line.lstrip(" :+-*").startswith("Exchange") for line in p.split("\n")) for p in plans)
-
-
 def test_many_small_feed_files_share_a_micro_batch(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -46,16 +31,22 @@ def test_many_small_feed_files_share_a_micro_batch(spark, tmp_path):
         assert spark.read.parquet(table).where("status = 'good'").count() == 6
 
 
-def test_new_deliveries_are_shuffled_once(spark, tmp_path):
+def test_new_deliveries_are_shuffled_once(spark, tmp_path, written_plans):
     write = jobs.append_new_deliveries(str(tmp_path))
     write(made_up_reports(spark, 0, 100), 0)
-    assert most_shuffles(spark, lambda: write(made_up_reports(spark, 50, 150), 1)) == 1
+    written_plans.clear()
+    write(made_up_reports(spark, 50, 150), 1)
+    assert [steps(plan, "Exchange") for plan in written_plans] == [1]
     stored = jobs.read_raw_table(spark, str(tmp_path))
     assert sorted(r["source_seq"] for r in stored.collect()) == list(range(150))
 
 
-def test_reports_are_shuffled_once_to_refresh_the_cube(spark, tmp_path):
+def test_reports_are_shuffled_and_read_once_to_refresh_the_cube(spark, tmp_path, written_plans):
     log = cube_refresh.cube_log(spark, str(tmp_path))
     cube_refresh.refresh_cells(log, made_up_reports(spark, 0, 100), 0)
-    assert most_shuffles(spark, lambda: cube_refresh.refresh_cells(log, made_up_reports(spark, 90, 150), 1)) == 1
+    # The new current reports come from the batch, the cells' changes from one pass over what was stored of them.
+    assert [(steps(plan, "Exchange"), steps(plan, "FileScan")) for plan in written_plans] == [(1, 0), (1, 1)]
+    written_plans.clear()
+    cube_refresh.refresh_cells(log, made_up_reports(spark, 90, 150), 1)
+    assert [(steps(plan, "Exchange"), steps(plan, "FileScan")) for plan in written_plans] == [(1, 1), (1, 1)]
     assert sum(r["accident_count"] for r in cube_refresh.read_cube_cells(spark, str(tmp_path)).collect()) == 40
