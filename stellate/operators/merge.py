@@ -40,10 +40,10 @@ def read_state(spark: SparkSession, table_path: str) -> dict | None:
     if not path_exists(spark, records):
         return None
     states = spark.read.schema("value string, state long").text(records)
-    newest = states.agg(F.max("state")).first()[0]
+    newest = states.orderBy(F.col("state").desc()).first()
     if newest is None:  # the very first upsert was stopped
         return None
-    return json.loads(states.where(F.col("state") == newest).first()["value"]) | {"state": newest}
+    return json.loads(newest["value"]) | {"state": newest["state"]}
 
 
 def publish_state(spark: SparkSession, table_path: str, number: int, state: dict) -> None:
