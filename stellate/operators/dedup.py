@@ -31,3 +31,13 @@ def current_reports(reports: DataFrame, key: str = "accident_id") -> DataFrame:
     """Per ``key``, the delivery with the latest ``ingested_at``, ties to the larger ``source_seq``."""
     w = Window.partitionBy(key).orderBy(F.col("ingested_at").desc(), F.col("source_seq").desc())
     return reports.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def last_of_few(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Per ``key``, the last row by ``order``, nulls first, where no key has many rows.
+
+    They are sorted once, after the shuffle: reducing them before it would take
+    a sort of its own and hardly leave fewer.
+    """
+    later = F.lead(F.lit(True)).over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("_later", later).where("_later is null").drop("_later")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellate.functions.calendar import calendar_day
+from stellate.operators.dedup import last_of_few
 from stellate.operators.merge import publish_state, read_state
 from stellate.operators.star import checked_broadcast, count_bounded
 from stellate.operators.star_store import write_counted
@@ -35,12 +36,6 @@ def crowded_records(deliveries: DataFrame, key: str, crowded: int = CROWDED) ->
     return many, count_bounded({"crowded": many}, BROADCAST_ROWS)["crowded"]
 
 
-def newest_versions(stored: DataFrame, key: str) -> DataFrame:
-    """The stored version of each record that no other one follows."""
-    later = F.lead("version_no").over(Window.partitionBy(key).orderBy("version_no"))
-    return stored.withColumn("_later", later).where("_later is null").drop("_later")
-
-
 def number_versions(rows: DataFrame, key: str, content: list[str], many: DataFrame | None = None, size: int = 0) -> DataFrame:
     """The rows that start a version: key, content, version_no, valid_from, valid_to and ``known``.
 
@@ -139,7 +134,7 @@ class VersionHistory:
             many, size = crowded_records(new, self.key, crowded)
         if size:
             # One record may have any number of copies, so they go before its deliveries meet.
-            new, known = new.distinct(), None if known is None else newest_versions(known, self.key)
+            new, known = new.distinct(), None if known is None else last_of_few(known, self.key, "version_no")
         rows = new.withColumn("version_no", F.lit(None).cast("int"))
         if known is not None:
             rows = rows.unionByName(
@@ -163,7 +158,7 @@ class VersionHistory:
         closed = self._stored("closed")
         if closed is None:
             raise FileNotFoundError(f"no increment was loaded into {self.target}")
-        current = newest_versions(self._stored("open"), self.key).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+        current = last_of_few(self._stored("open"), self.key, "version_no").withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
         return closed.withColumn("is_current", F.lit(0)).unionByName(current.withColumn("is_current", F.lit(1))).select(
             self.key, "version_no", *self.content, "valid_from", "valid_to", "is_current"
         )

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stellate.functions.calendar import calendar_day, hour_start
 from stellate.functions.numeric import half_up_pct
 from stellate.operators.batch_log import FOLD_AFTER, BatchLog
-from stellate.operators.dedup import current_reports
+from stellate.operators.dedup import last_of_few
 from stellate.operators.merge import read_upserted, replace_by_key, upsert
 from stellate.plans.feed_checks import is_late
 from stellate.plans.star_jobs import CURRENT_COLUMNS, latest_delivery_per_accident
@@ -146,19 +146,22 @@ def upsert_current_stream(
     delivery and appended. Every ``fold_after`` batches, the table is reduced to
     one row per accident. A table belongs to one checkpoint.
     """
-    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger)
+    # A micro-batch reads all columns of the stream, so the long free text is left out before.
+    stream = report_stream(spark, landing, max_files_per_trigger, max_bytes_per_trigger).select(*CURRENT_COLUMNS)
     log = current_log(spark, table, fold_after)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select("accident_id", "source_seq").distinct()
-        log.append(batch_id, current=latest_delivery_per_accident(batch), seen=pairs)
+        # Readers count distinct pairs, so copies within a batch need no shuffle of their own.
+        log.append(batch_id, current=latest_delivery_per_accident(batch), seen=batch.select("accident_id", "source_seq"))
 
     return run_stream(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def current_log(spark: SparkSession, table: str, fold_after: int = FOLD_AFTER) -> BatchLog:
     """Each accident's current delivery, and every (accident_id, source_seq) seen."""
-    return BatchLog(spark, table, {"current": current_reports, "seen": DataFrame.distinct}, fold_after)
+    # Every batch holds one delivery of an accident at most.
+    latest = lambda rows: last_of_few(rows, "accident_id", "ingested_at", "source_seq")
+    return BatchLog(spark, table, {"current": latest, "seen": DataFrame.distinct}, fold_after)
 
 
 def read_current_stream(spark: SparkSession, table: str) -> DataFrame:

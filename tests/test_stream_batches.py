@@ -50,3 +50,17 @@ def test_reports_are_shuffled_and_read_once_to_refresh_the_cube(spark, tmp_path,
     cube_refresh.refresh_cells(log, made_up_reports(spark, 90, 150), 1)
     assert [(steps(plan, "Exchange"), steps(plan, "FileScan")) for plan in written_plans] == [(1, 1), (1, 1)]
     assert sum(r["accident_count"] for r in cube_refresh.read_cube_cells(spark, str(tmp_path)).collect()) == 40
+
+
+def test_current_reports_shuffle_a_batch_once(spark, tmp_path, written_plans):
+    landing, table, checkpoint = (str(tmp_path / name) for name in ("landing", "table", "checkpoint"))
+    # Made-up deliveries: copies within a batch and in a later one, one without an accident, one without a time of arrival.
+    odd = [(accident, START, None, None, None, None, None, None, None, seq, None, None) for accident, seq in ((None, 900), ("ACC-1", 901))]
+    for reports in (made_up_reports(spark, 0, 100), made_up_reports(spark, 50, 100).union(spark.createDataFrame(odd, REPORT_SCHEMA))):
+        reports.coalesce(1).write.mode("append").parquet(landing)
+        written_plans.clear()
+        jobs.upsert_current_stream(spark, landing, table, checkpoint)
+        assert [steps(plan, "Exchange") for plan in written_plans] == [1, 0]
+    found = {r["accident_id"]: (r["source_seq"], r["version_count"]) for r in jobs.read_current_stream(spark, table).collect()}
+    numbers = {f"ACC-{i}": range(i, 100, 40) for i in range(40)}
+    assert found == {accident: (seqs[-1], len(seqs) + (accident == "ACC-1")) for accident, seqs in numbers.items()}
